@@ -7,7 +7,7 @@ exist:
 * **lenient** (:func:`load_layout`): one row per non-blank line; missing or
   invalid integers are NULL, string fields keep their text and are NULL only
   when the line is too short.
-* **strict** (:func:`validate_lines`, :func:`split_accepted`): a line is
+* **strict** (:func:`validate_lines`, :func:`accepted_records`): a line is
   rejected as ``blank`` when empty, else ``short`` when it has fewer fields
   than the layout needs, else ``bad_int`` when any of its 14 integer fields is
   invalid. The first reason applies.
@@ -60,30 +60,34 @@ def reject_reason(text: Column, parts: Column, layout: Layout) -> Column:
     )
 
 
+def _keys(lines: DataFrame) -> list[str]:
+    return [c for c in LINE_KEY_COLUMNS if c in lines.columns]
+
+
 def _prepared(lines: DataFrame) -> DataFrame:
     text = strip_one_cr(F.col("line"))
-    return lines.select(*LINE_KEY_COLUMNS, text.alias("_text")).select(
+    return lines.select(*_keys(lines), F.col("line").alias("_raw"), text.alias("_text")).select(
         "*", split_fields(F.col("_text")).alias("_parts")
     )
 
 
 def load_layout(lines: DataFrame, layout: Layout | str = COLLEGE) -> DataFrame:
-    """Lenient load: one typed row per non-blank line, keyed by file and line number."""
+    """Lenient load: one typed row per non-blank line, keyed by file and line number when present."""
     lay = _layout(layout)
     prepared = _prepared(lines).where(F.col("_text") != "")
-    return prepared.select(*LINE_KEY_COLUMNS, *typed_fields(F.col("_parts"), lay))
+    return prepared.select(*_keys(lines), *typed_fields(F.col("_parts"), lay))
 
 
 def validate_lines(lines: DataFrame, layout: Layout | str = COLLEGE) -> DataFrame:
-    """Every line with its typed fields, its reject reason (NULL when accepted) and its raw text."""
+    """Every line with its typed fields, its reject reason (NULL when accepted) and its unchanged text."""
     lay = _layout(layout)
     prepared = _prepared(lines)
     parts = F.col("_parts")
     return prepared.select(
-        *LINE_KEY_COLUMNS,
+        *_keys(lines),
         *typed_fields(parts, lay),
         reject_reason(F.col("_text"), parts, lay).alias("reason"),
-        F.col("_text").alias("line"),
+        F.col("_raw").alias("line"),
     )
 
 
