@@ -300,3 +300,29 @@ def dedupe_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_dir or fresh_output_dir(spark, "dedupe_records")
     deduplicated(_records(spark, data_dir)).write.mode("errorifexists").partitionBy("data_year").parquet(out)
     return spark.read.parquet(out).select(*DEATH_RECORD_COLUMNS)
+
+
+def approx_cause_ranking(
+    spark: SparkSession, data_dir: str, granularity: int = 352, min_share: float = 0.01, floor_share: float = 0.008
+) -> DataFrame:
+    """The leading causes of male deaths with estimated shares, from bounded per-task summaries.
+
+    Every bin with share >= ``min_share`` is listed, none below
+    ``floor_share``, each share within 2% of the exact value.
+    """
+    from vitalrecs.operators.sketches import heavy_hitters
+
+    bin_col = flt.cause_bin_column(granularity)
+    male = _male(_records(spark, data_dir)).select(bin_col.alias("cause_bin"))
+    hits = heavy_hitters(male, "cause_bin", min_share=min_share, floor_share=floor_share)
+    return hits.select(F.col("value").cast("int").alias("cause_bin"), "fraction")
+
+
+def kmeans_record_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
+    """Each distinct record with a k-means cluster of its coded attributes, and the cluster's size."""
+    from vitalrecs.operators.clustering import kmeans_clusters
+
+    records = deduplicated(_records(spark, data_dir))
+    clusters = kmeans_clusters(records, k=k, seed=seed)
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "cluster").select("record_id", "cluster", "cluster_size")
