@@ -45,12 +45,17 @@ def is_valid_int(text: Column) -> Column:
 
 
 def contains_text(column: Column | str, key: str) -> Column:
-    """Literal, case-sensitive substring test. NULL never matches."""
+    """Literal, case-sensitive substring test.
+
+    NULL text gives NULL, which ``where`` and ``count_if`` treat as false, so
+    NULL never matches. The predicate is left bare so that Spark can push it
+    into the Parquet scan.
+    """
     c = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(c.contains(key), F.lit(False))
+    return c.contains(key)
 
 
 def equals_text(column: Column | str, key: str) -> Column:
-    """Exact text equality. NULL never matches."""
+    """Exact text equality; NULL never matches (see :func:`contains_text`)."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(c == F.lit(key), F.lit(False))
+    return c == F.lit(key)

@@ -66,14 +66,18 @@ COHORT_COLUMNS = ("file", "cohort_id", "label", "age_band", "race_group", "educa
 
 # ---------------------------------------------------------------- predicates
 
+# Band tests yield NULL where a code is NULL; ``where`` drops such rows and
+# the masks below count them as outside the band. They stay plain
+# comparisons, ANDs and ORs so Spark can push them into the Parquet scan.
+
 def age_band_test(bands: BandSet, name: str) -> Column:
     lo, hi = bands.age[name]
-    return F.coalesce(F.col("age_bin_27").between(lo, hi), F.lit(False))
+    return F.col("age_bin_27").between(lo, hi)
 
 
 def race_group_test(bands: BandSet, name: str) -> Column:
     race, lo, hi = bands.race[name]
-    return F.coalesce((F.col("race") == race) & F.col("hispanic_code").between(lo, hi), F.lit(False))
+    return (F.col("race") == race) & F.col("hispanic_code").between(lo, hi)
 
 
 def education_test(bands: BandSet, name: str) -> Column:
@@ -81,18 +85,14 @@ def education_test(bands: BandSet, name: str) -> Column:
     flag = F.col("edu_flag")
     by_1989 = (flag == 0) & F.col("edu_1989").between(lo89, hi89)
     by_2003 = (flag != 0) & F.col("edu_2003").between(lo03, hi03)
-    return F.coalesce(F.when(flag == 0, by_1989).otherwise(by_2003), F.lit(False))
+    return by_1989 | by_2003
 
 
 def cohort_test(
     bands: BandSet, race_group: str, education: str, sex: str, age_band: str | None = None
 ) -> Column:
     """Membership of one cohort as a single predicate over record columns."""
-    test = (
-        race_group_test(bands, race_group)
-        & education_test(bands, education)
-        & F.coalesce(F.col("sex") == sex, F.lit(False))
-    )
+    test = race_group_test(bands, race_group) & education_test(bands, education) & (F.col("sex") == sex)
     if age_band is not None:
         test = age_band_test(bands, age_band) & test
     return test
