@@ -31,6 +31,7 @@ def test_incremental_ingest_resumes(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="incr-") + "/out"
     first = ing.incremental_ingest(lines, COLLEGE, out, files_per_commit=3, max_commits=2)
     assert first.typed.select("file_name").distinct().count() <= 6
+    assert ing.plan_commits([("b", 5), ("a", 3), ("c", 9), ("d", 1)], max_lines=8) == [["a", "b"], ["c"], ["d"]]
     # A run that wrote its files but stopped before logging the commit leaves an attempt nobody reads.
     orphan = ing.staged_lines(lines.where(F.col("file_name") == lines.first()["file_name"]), COLLEGE)
     orphan.write.partitionBy("outcome", "data_year").parquet(f"{out}/data/batch=99/attempt=orphan")

@@ -108,13 +108,14 @@ def incremental_file_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_commit: int = 4,
+    max_lines_per_commit: int = 50_000_000,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Ingest the year-first files as they arrive, whole files in name order, resuming after a stop."""
     out = output_dir or fresh_output_dir(spark, "incremental_ingest")
     result = ing.incremental_ingest(
-        college_lines(spark, data_dir), COLLEGE, out, files_per_commit=files_per_commit, max_commits=max_commits
+        college_lines(spark, data_dir), COLLEGE, out, max_lines_per_commit=max_lines_per_commit,
+        max_commits=max_commits,
     )
     return result.typed
 

@@ -72,32 +72,28 @@ def scan_sidecar_header(
     """Read each data line as text columns named by its own file's header.
 
     ``names`` fixes the output columns; by default every name any header uses.
+    Each name's position is resolved once per header file, on the small
+    header side, so a line costs one split and one array lookup per column.
     A line whose file has no header gets NULL fields. A header that repeats a
-    name fails the job when its file is read.
+    name fails the job when a line of its file is read.
     """
     if names is None:
         names = field_names(headers)
-    checked = header_fields(headers).select(
-        "file_name",
-        F.when(
-            F.col("repeats"),
-            F.raise_error(F.concat(F.lit("header repeats a name: "), F.col("file_name"))),
-        )
-        .otherwise(
-            F.map_from_arrays(
-                F.col("names"), F.sequence(F.lit(0), F.size("names") - 1)
-            )
-        )
-        .alias("_index"),
+    positions = header_fields(headers).select(
+        F.col("file_name").alias("_h_file"),
+        F.col("repeats").alias("_h_repeats"),
+        *[(F.array_position(F.col("names"), n) - 1).cast("int").alias(f"_h_{i}") for i, n in enumerate(names)],
     )
-    small, _ = broadcast_if_small(checked, max_broadcast_rows)
+    small, _ = broadcast_if_small(positions, max_broadcast_rows)
     parts = split_fields(strip_one_cr(F.col("line"))).alias("_parts")
-    joined = lines.select("file_name", "line_no", parts).join(small, "file_name", "left")
+    joined = lines.select("file_name", "line_no", parts).join(
+        small, F.col("file_name") == F.col("_h_file"), "left"
+    )
+    checked_file = F.when(
+        F.col("_h_repeats"), F.raise_error(F.concat(F.lit("header repeats a name: "), F.col("file_name")))
+    ).otherwise(F.col("file_name"))
     return joined.select(
-        "file_name",
+        checked_file.cast("string").alias("file_name"),
         "line_no",
-        *[
-            F.get(F.col("_parts"), F.try_element_at(F.col("_index"), F.lit(n))).alias(n)
-            for n in names
-        ],
+        *[F.get(F.col("_parts"), F.col(f"_h_{i}")).alias(n) for i, n in enumerate(names)],
     )

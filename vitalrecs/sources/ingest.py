@@ -107,15 +107,41 @@ def committed_files(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read_log(spark, f"{output_dir}/_commits")
 
 
+def plan_commits(file_sizes: list[tuple[str, int]], max_lines: int, max_files: int | None = None) -> list[list[str]]:
+    """Group whole files, in name order, into commits of at most ``max_lines`` lines.
+
+    A file larger than the limit is a commit of its own; ``max_files`` caps
+    the files per commit.
+    """
+    commits: list[list[str]] = []
+    current: list[str] = []
+    lines = 0
+    for name, n in sorted(file_sizes):
+        full = max_files is not None and len(current) >= max_files
+        if current and (lines + n > max_lines or full):
+            commits.append(current)
+            current, lines = [], 0
+        current.append(name)
+        lines += n
+    if current:
+        commits.append(current)
+    return commits
+
+
 def incremental_ingest(
     lines: DataFrame,
     layout: Layout | str,
     output_dir: str,
-    files_per_commit: int = 8,
+    max_lines_per_commit: int = 50_000_000,
+    files_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> IngestResult:
     """Ingest the files not yet committed, whole files in name order, and return the committed tables.
 
+    Pending files are found with one aggregate over ``file_name`` (line
+    counts per uncommitted file; the list is as long as the number of files)
+    and grouped into commits of whole files of up to ``max_lines_per_commit``
+    lines, so a commit is one scan whatever the number of files.
     ``max_commits`` stops after that many commits, leaving the rest for the
     next run. Re-running after any stop finishes the remaining files; each
     accepted line ends up in the typed table exactly once.
@@ -125,17 +151,16 @@ def incremental_ingest(
     data_dir = f"{output_dir}/data"
     log = _read_log(spark, log_dir)
     done = log.select("file_name")
-    pending_rows = (
-        lines.select("file_name").distinct().join(done, "file_name", "left_anti").orderBy("file_name").collect()
+    sizes = (
+        lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+        .join(done, "file_name", "left_anti").collect()
     )
-    pending = [r["file_name"] for r in pending_rows]
+    commits = plan_commits([(r["file_name"], r["n"]) for r in sizes], max_lines_per_commit, files_per_commit)
     last = log.agg(F.max("batch")).first()[0]
     batch = -1 if last is None else int(last)
-    commits = 0
-    for start in range(0, len(pending), files_per_commit):
-        if max_commits is not None and commits >= max_commits:
+    for count, names in enumerate(commits):
+        if max_commits is not None and count >= max_commits:
             break
-        names = pending[start:start + files_per_commit]
         batch += 1
         attempt = uuid.uuid4().hex[:12]
         part = lines.where(F.col("file_name").isin(names))
@@ -145,7 +170,6 @@ def incremental_ingest(
         )
         entry = spark.createDataFrame([(n, batch, attempt) for n in names], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(log_dir)
-        commits += 1
     return read_incremental(spark, output_dir, _staged_schema(lines, layout))
 
 

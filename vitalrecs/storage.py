@@ -59,7 +59,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     Returns the (possibly hinted) frame and whether it was hinted.
     """
-    n = df.count()
+    n = df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
