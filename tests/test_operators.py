@@ -260,3 +260,28 @@ def test_filters_reach_the_scan(spark, odd_dir):
 def test_golden_fixture_dir_builds(spark):
     root = write_data_dir(spark, GOLDEN_LINES, GOLDEN_FIVE, GOLDEN_FOUR)
     assert death_records(spark, root).count() == len(GOLDEN_LINES)
+
+
+def test_quoted_fields_and_header_option(spark):
+    row = GOLDEN_LINES[0].replace(",S,", ',"S,X",')
+    header = "year,edu1989,edu2003,eduFlag,monthOfDeath,sex,age,ageBin52,ageBin27,maritalStatus," \
+             "dayOfWeek,manner,causeCode,causeBin352,causeBin113,causeBin39,race,hispanicCode"
+    # Made-up file: a header line, then a record whose marital field is quoted and holds a comma.
+    lines = spark.createDataFrame([("f", 1, header), ("f", 2, row)], "file_name string, line_no long, line string")
+    plain = {r["line_no"]: r["reason"] for r in validate_lines(lines, COLLEGE).collect()}
+    assert plain == {1: "bad_int", 2: "bad_int"}
+    quoted = validate_lines(lines, COLLEGE, quote='"', header=True).collect()
+    assert [(r["line_no"], r["reason"], r["marital_status"]) for r in quoted] == [(2, None, "S,X")]
+
+
+def test_match_modes(spark, odd_dir):
+    from vitalrecs.plans import record_reports as rr
+
+    contains = {r["marital_status"]: r["n_match"] for r in rr.manner_rate_by_category(spark, odd_dir).collect()}
+    exact = {r["marital_status"]: r["n_match"]
+             for r in rr.manner_rate_by_category(spark, odd_dir, match="exact", keep_zero=True).collect()}
+    assert set(contains) <= set(exact)
+    for k, v in contains.items():
+        assert exact[k] <= v
+    with pytest.raises(ValueError):
+        rr.manner_rate_by_category(spark, odd_dir, match="prefix")

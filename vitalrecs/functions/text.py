@@ -24,9 +24,28 @@ def strip_line_ends(text: Column) -> Column:
     return F.regexp_replace(text, r"[\r\n]+\z", "")
 
 
-def split_fields(line: Column) -> Column:
-    """Split a line on every comma, keeping trailing empty fields."""
-    return F.split(line, ",", -1)
+def split_fields(line: Column, quote: str | None = None) -> Column:
+    """Split a line on every comma, keeping trailing empty fields.
+
+    With a ``quote`` character, commas inside quoted fields do not split, the
+    enclosing quotes are removed and doubled quotes inside become one.
+    """
+    if quote is None:
+        return F.split(line, ",", -1)
+    q = _regex_escape(quote)
+    outside_quotes = f",(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)"
+    parts = F.split(line, outside_quotes, -1)
+    return F.transform(
+        parts,
+        lambda f: F.when(
+            f.startswith(quote) & f.endswith(quote) & (F.length(f) >= 2),
+            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit(quote * 2), F.lit(quote)),
+        ).otherwise(f),
+    )
+
+
+def _regex_escape(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
 def field(parts: Column, position: int) -> Column:
@@ -59,3 +78,12 @@ def equals_text(column: Column | str, key: str) -> Column:
     """Exact text equality; NULL never matches (see :func:`contains_text`)."""
     c = F.col(column) if isinstance(column, str) else column
     return c == F.lit(key)
+
+
+def text_match(column: Column | str, key: str, match: str = "contains") -> Column:
+    """Substring (``match="contains"``) or exact (``match="exact"``) text test."""
+    if match == "contains":
+        return contains_text(column, key)
+    if match == "exact":
+        return equals_text(column, key)
+    raise ValueError(f"match must be 'contains' or 'exact', not {match!r}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalrecs.functions.text import contains_text, equals_text
+from vitalrecs.functions.text import contains_text, equals_text, text_match
 from vitalrecs.operators import filters as flt
 from vitalrecs.operators.counts import conditional_ratio, count_by_key as _count_by_key
 from vitalrecs.operators.counts import count_where as _count_where
@@ -98,14 +98,23 @@ def join_counts(spark: SparkSession, data_dir: str, key: str = "marital_status",
 
 
 def manner_rate_by_category(
-    spark: SparkSession, data_dir: str, category: str = "marital_status", manner: str = "2"
+    spark: SparkSession,
+    data_dir: str,
+    category: str = "marital_status",
+    manner: str = "2",
+    match: str = "contains",
+    keep_zero: bool = False,
 ) -> DataFrame:
-    """Per category value: the share of its deaths whose manner contains ``manner``."""
-    return conditional_ratio(_records(spark, data_dir), category, contains_text("manner", manner))
+    """Per category value: the share of its deaths whose manner contains (or equals) ``manner``.
+
+    Values without a matching death are left out unless ``keep_zero``.
+    """
+    hit = text_match("manner", manner, match)
+    return conditional_ratio(_records(spark, data_dir), category, hit, keep_zero=keep_zero)
 
 
 def suicide_rate_by_sex(
-    spark: SparkSession, data_dir: str, key: str = "edu_2003", manner: str = "2"
+    spark: SparkSession, data_dir: str, key: str = "edu_2003", manner: str = "2", match: str = "contains"
 ) -> DataFrame:
     """Per sex block (sex contains M, sex contains F) and key: the share whose manner contains ``manner``.
 
@@ -115,7 +124,7 @@ def suicide_rate_by_sex(
     records = _records(spark, data_dir)
     is_m = contains_text("sex", "M")
     is_f = contains_text("sex", "F")
-    hit = contains_text("manner", manner)
+    hit = text_match("manner", manner, match)
     agg = records.groupBy(key).agg(
         F.count_if(is_m).alias("m_total"),
         F.count_if(is_m & hit).alias("m_match"),
@@ -145,9 +154,11 @@ def attribute_share_by_bin(
     bin_column: str = "age_bin_27",
     manner: str = "2",
     sex: str = "M",
+    match: str = "contains",
 ) -> DataFrame:
-    """Among deaths whose sex contains ``sex`` and manner contains ``manner``: per bin, the share with the attribute."""
-    base = flt.filter_contains(_records(spark, data_dir), {"sex": sex, "manner": manner})
+    """Among deaths whose sex and manner match the keys: per bin, the share whose attribute contains its key."""
+    records = _records(spark, data_dir)
+    base = records.where(text_match("sex", sex, match) & text_match("manner", manner, match))
     return conditional_ratio(base, bin_column, contains_text(attribute, attribute_key))
 
 

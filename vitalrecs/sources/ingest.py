@@ -40,9 +40,11 @@ class IngestResult:
     audit: DataFrame
 
 
-def staged_lines(lines: DataFrame, layout: Layout | str) -> DataFrame:
+def staged_lines(
+    lines: DataFrame, layout: Layout | str, quote: str | None = None, header: bool = False
+) -> DataFrame:
     """Every line typed and classified, ready to be written once."""
-    checked = validate_lines(lines, layout)
+    checked = validate_lines(lines, layout, quote, header)
     loaded = F.col("reason").isNull()
     return checked.select(
         *LINE_KEY_COLUMNS,
@@ -75,9 +77,11 @@ def read_ingest(spark: SparkSession, path: str, schema: T.StructType) -> IngestR
     return IngestResult(path, typed, quarantine, audit_of(staged))
 
 
-def ingest_lines(lines: DataFrame, layout: Layout | str, output_dir: str) -> IngestResult:
+def ingest_lines(
+    lines: DataFrame, layout: Layout | str, output_dir: str, quote: str | None = None, header: bool = False
+) -> IngestResult:
     """Validate, type and write all lines in one pass; return the written tables."""
-    staged = staged_lines(lines, layout)
+    staged = staged_lines(lines, layout, quote, header)
     staged.write.mode("errorifexists").partitionBy("outcome", "data_year").parquet(output_dir)
     return read_ingest(lines.sparkSession, output_dir, staged.schema)
 

@@ -4,6 +4,10 @@ Input is a table of raw lines with ``file_name``, ``line_no`` and ``line``.
 Each line loses one trailing CR and is split on every comma. Two readings
 exist:
 
+By default nothing is unquoted and a header line is read as a record, as the
+files are plain comma-joined text; ``quote='"'`` and ``header=True`` read
+quoted CSV and files that start with a header line.
+
 * **lenient** (:func:`load_layout`): one row per non-blank line; missing or
   invalid integers are NULL, string fields keep their text and are NULL only
   when the line is too short.
@@ -64,24 +68,35 @@ def _keys(lines: DataFrame) -> list[str]:
     return [c for c in LINE_KEY_COLUMNS if c in lines.columns]
 
 
-def _prepared(lines: DataFrame) -> DataFrame:
+def _prepared(lines: DataFrame, quote: str | None = None, header: bool = False) -> DataFrame:
+    """Lines without one trailing CR, split into ``_parts``.
+
+    ``quote`` makes commas inside quoted fields part of the field; ``header``
+    drops the first line of every file.
+    """
+    if header:
+        lines = lines.where(F.col("line_no") != 1)
     text = strip_one_cr(F.col("line"))
     return lines.select(*_keys(lines), F.col("line").alias("_raw"), text.alias("_text")).select(
-        "*", split_fields(F.col("_text")).alias("_parts")
+        "*", split_fields(F.col("_text"), quote).alias("_parts")
     )
 
 
-def load_layout(lines: DataFrame, layout: Layout | str = COLLEGE) -> DataFrame:
+def load_layout(
+    lines: DataFrame, layout: Layout | str = COLLEGE, quote: str | None = None, header: bool = False
+) -> DataFrame:
     """Lenient load: one typed row per non-blank line, keyed by file and line number when present."""
     lay = _layout(layout)
-    prepared = _prepared(lines).where(F.col("_text") != "")
+    prepared = _prepared(lines, quote, header).where(F.col("_text") != "")
     return prepared.select(*_keys(lines), *typed_fields(F.col("_parts"), lay))
 
 
-def validate_lines(lines: DataFrame, layout: Layout | str = COLLEGE) -> DataFrame:
+def validate_lines(
+    lines: DataFrame, layout: Layout | str = COLLEGE, quote: str | None = None, header: bool = False
+) -> DataFrame:
     """Every line with its typed fields, its reject reason (NULL when accepted) and its unchanged text."""
     lay = _layout(layout)
-    prepared = _prepared(lines)
+    prepared = _prepared(lines, quote, header)
     parts = F.col("_parts")
     return prepared.select(
         *_keys(lines),
@@ -91,22 +106,28 @@ def validate_lines(lines: DataFrame, layout: Layout | str = COLLEGE) -> DataFram
     )
 
 
-def accepted_records(lines: DataFrame, layout: Layout | str = COLLEGE) -> DataFrame:
+def accepted_records(
+    lines: DataFrame, layout: Layout | str = COLLEGE, quote: str | None = None, header: bool = False
+) -> DataFrame:
     """Strict load: the typed rows of the lines that pass validation."""
-    checked = validate_lines(lines, layout)
+    checked = validate_lines(lines, layout, quote, header)
     return checked.where(F.col("reason").isNull()).select(*LINE_KEY_COLUMNS, *RECORD_COLUMNS)
 
 
-def quarantined_lines(lines: DataFrame, layout: Layout | str = COLLEGE) -> DataFrame:
+def quarantined_lines(
+    lines: DataFrame, layout: Layout | str = COLLEGE, quote: str | None = None, header: bool = False
+) -> DataFrame:
     """The lines that fail strict validation, with their reason and text."""
-    checked = validate_lines(lines, layout)
+    checked = validate_lines(lines, layout, quote, header)
     return checked.where(F.col("reason").isNotNull()).select(*LINE_KEY_COLUMNS, "reason", "line")
 
 
-def load_audit(lines: DataFrame, layout: Layout | str = COLLEGE) -> DataFrame:
+def load_audit(
+    lines: DataFrame, layout: Layout | str = COLLEGE, quote: str | None = None, header: bool = False
+) -> DataFrame:
     """Per file: lines read, loaded, and rejected for each reason, in one aggregate."""
     lay = _layout(layout)
-    prepared = _prepared(lines)
+    prepared = _prepared(lines, quote, header)
     reason = reject_reason(F.col("_text"), F.col("_parts"), lay)
     tagged = prepared.select("file_name", reason.alias("reason"))
     return tagged.groupBy("file_name").agg(
