@@ -285,3 +285,38 @@ def test_match_modes(spark, odd_dir):
         assert exact[k] <= v
     with pytest.raises(ValueError):
         rr.manner_rate_by_category(spark, odd_dir, match="prefix")
+
+
+def _read_lines_in_order(spark, folder):
+    """Text part files of one report folder, read file by file in name order."""
+    import glob
+    import os
+
+    out = []
+    for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        with open(path, encoding="utf-8") as fh:
+            out += fh.read().splitlines()
+    return out
+
+
+def test_written_reports_keep_line_order(spark, tmp_path):
+    from vitalrecs.plans import exports
+
+    root = write_data_dir(spark, GOLDEN_LINES, GOLDEN_FIVE, GOLDEN_FOUR)
+    out = str(tmp_path / "cause")
+    lines = exports.write_cause_report(spark, root, output_dir=out).collect()
+    for year in (2005, 2006):
+        want = [r["line"] for r in sorted((r for r in lines if r["data_year"] == year), key=lambda r: r["line_no"])]
+        assert _read_lines_in_order(spark, f"{out}/data_year={year}") == want
+    assert want[0] == "binID, count, fraction"
+    out = str(tmp_path / "cohort")
+    lines = exports.write_cohort_report(spark, root, output_dir=out).collect()
+    want = [r["line"] for r in sorted(lines, key=lambda r: r["line_no"])]
+    assert _read_lines_in_order(spark, out) == want
+    # Cohort c has no members and keeps its line alone.
+    assert want == [
+        "binID, count, fraction",
+        "a,white,higherEdu,M", "29, 3, 0.600000", "30, 2, 0.400000",
+        "b,hispanic,noHigherEdu,F", "25, 1, 0.500000", "30, 1, 0.500000",
+        "c,chinese,higherEdu,M",
+    ]
