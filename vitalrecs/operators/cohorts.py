@@ -18,8 +18,9 @@ to three small bit masks (one bit per band) and its sex. Aggregating reports
 first group records by those masks plus the report keys -- a partial
 aggregate whose output per task is bounded by the band combinations, not by
 the data -- and only the aggregated profiles are joined with the cohort table.
-The cohort table is broadcast after its row count is checked; beyond the
-limit, the join is salted so that no single sex value lands in one task.
+The cohort table is broadcast after its row count is checked and joined on
+(sex, race-group bit, education bit); beyond the limit, the join is salted so
+that no dominant key lands in one task.
 """
 
 from __future__ import annotations
@@ -202,35 +203,75 @@ def cohort_table(
 SALT_BUCKETS = 64
 
 
+def _age_condition() -> Column:
+    return F.col("_c_age").isNull() | ((F.col("_age_mask").bitwiseAND(F.col("_c_age"))) != 0)
+
+
 def _member_condition() -> Column:
     return (
         (F.col("sex") == F.col("_c_sex"))
-        & (F.col("_c_age").isNull() | ((F.col("_age_mask").bitwiseAND(F.col("_c_age"))) != 0))
+        & _age_condition()
         & ((F.col("_race_mask").bitwiseAND(F.col("_c_race"))) != 0)
         & ((F.col("_edu_mask").bitwiseAND(F.col("_c_edu"))) != 0)
     )
 
 
+def _set_bits(mask: str, width: int) -> Column:
+    """The set bits of a mask column as an array (NULL entries for clear bits)."""
+    return F.array(*[
+        F.when(F.col(mask).bitwiseAND(F.lit(1 << i)) != 0, F.lit(1 << i)) for i in range(width)
+    ])
+
+
+def _by_band_bits(rows: DataFrame, bands: BandSet) -> DataFrame:
+    """One row per (race group bit, education level bit) a row carries.
+
+    With disjoint race groups a row has one race bit, and one education bit
+    unless its 1989 code lies in both levels, so this rarely adds rows; it
+    lets the cohort join hash on (sex, race bit, education bit).
+    """
+    with_race = rows.withColumn("_race_bit", F.explode(_set_bits("_race_mask", len(bands.race))))
+    with_race = with_race.where(F.col("_race_bit").isNotNull())
+    with_edu = with_race.withColumn("_edu_bit", F.explode(_set_bits("_edu_mask", len(bands.education))))
+    return with_edu.where(F.col("_edu_bit").isNotNull())
+
+
 def join_members(
-    profiles: DataFrame, cohorts: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    profiles: DataFrame,
+    cohorts: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bands: BandSet = STANDARD_BANDS,
 ) -> DataFrame:
     """Pair rows carrying ``sex`` and band masks with every cohort they belong to.
 
-    The cohort table is broadcast when its checked size allows; the hash key
-    is sex and the band tests are the residual condition. A larger cohort
-    table is joined by shuffle on (sex, salt): profile rows take a salt from a
-    hash of their columns and the cohorts are copied once per salt, so the
-    two sexes spread over ``SALT_BUCKETS`` tasks each.
+    Rows are expanded to their (race bit, education bit) pairs and joined on
+    (sex, race bit, education bit); only the age term is left to the residual
+    condition, so a row meets at most the few cohorts that differ by age
+    band. The cohort table is broadcast when its checked size allows. A
+    larger cohort table is joined by shuffle with a salt added to the keys:
+    rows take a salt from a hash of their columns and the cohorts are copied
+    once per salt, so a dominant (sex, race group) spreads over
+    ``SALT_BUCKETS`` tasks.
     """
+    cols = profiles.columns
+    expanded = _by_band_bits(profiles, bands)
+    keys = (
+        (F.col("sex") == F.col("_c_sex"))
+        & (F.col("_race_bit") == F.col("_c_race"))
+        & (F.col("_edu_bit") == F.col("_c_edu"))
+    )
     small, hinted = broadcast_if_small(cohorts, max_broadcast_rows)
     if hinted:
-        return profiles.join(small, _member_condition(), "inner")
-    salted = profiles.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in profiles.columns]), F.lit(SALT_BUCKETS))
-    )
-    copies = cohorts.withColumn("_c_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    joined = salted.join(copies, _member_condition() & (F.col("_salt") == F.col("_c_salt")), "inner")
-    return joined.drop("_salt", "_c_salt")
+        joined = expanded.join(small, keys & _age_condition(), "inner")
+    else:
+        salted = expanded.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(SALT_BUCKETS))
+        )
+        copies = cohorts.withColumn("_c_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+        joined = salted.join(
+            copies, keys & (F.col("_salt") == F.col("_c_salt")) & _age_condition(), "inner"
+        ).drop("_salt", "_c_salt")
+    return joined.drop("_race_bit", "_edu_bit")
 
 
 def _possible_members(records: DataFrame, bands: BandSet, extra: list[Column]) -> DataFrame:
@@ -253,7 +294,7 @@ def tag_cohorts(
     A repeated record row gives repeated pairs; a record in no cohort gives no row.
     """
     reduced = _possible_members(records, bands, [F.col(c) for c in keep])
-    joined = join_members(reduced, cohorts, max_broadcast_rows)
+    joined = join_members(reduced, cohorts, max_broadcast_rows, bands)
     return joined.select(*keep, "cohort_id")
 
 
@@ -279,7 +320,7 @@ def cohort_totals(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(n)).alias(f"_{n}") for n in flags],
     )
-    joined = join_members(profiles, cohorts, max_broadcast_rows)
+    joined = join_members(profiles, cohorts, max_broadcast_rows, bands)
     return joined.groupBy("cohort_id", "label", *keys).agg(
         F.sum("_n").alias("n_total"),
         *[F.sum(f"_{n}").alias(n) for n in flags],
