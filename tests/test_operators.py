@@ -320,3 +320,13 @@ def test_written_reports_keep_line_order(spark, tmp_path):
         "b,hispanic,noHigherEdu,F", "25, 1, 0.500000", "30, 1, 0.500000",
         "c,chinese,higherEdu,M",
     ]
+
+
+def test_recommended_settings_scale_with_input():
+    from vitalrecs.session import recommended_settings
+
+    small = recommended_settings(10 * 1024**2, total_cores=8)
+    large = recommended_settings(100 * 1024**4, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -82,10 +82,22 @@ def ingest_lines(
 ) -> IngestResult:
     """Validate, type and write all lines in one pass; return the written tables."""
     staged = staged_lines(lines, layout, quote, header)
-    staged.write.mode("errorifexists").partitionBy("outcome", "data_year").parquet(output_dir)
+    write_partitioned(staged, output_dir)
     return read_ingest(lines.sparkSession, output_dir, staged.schema)
 
 
+def write_partitioned(staged: DataFrame, path: str) -> None:
+    """Write staged lines partitioned by outcome and data year, with well-sized files.
+
+    The rebalance hint groups rows by the partition columns so each task
+    writes few folders, while adaptive execution splits a data year that
+    holds a large share of the rows into several tasks and merges small ones.
+    Without it every input split would write a file into every folder.
+    """
+    balanced = staged.hint("rebalance", "outcome", "data_year")
+    balanced.write.mode("errorifexists").partitionBy("outcome", "data_year").parquet(path)
+
+
 # ---------------------------------------------------------------- incremental ingest
 
 _LOG_SCHEMA = T.StructType(
@@ -169,9 +181,7 @@ def incremental_ingest(
         attempt = uuid.uuid4().hex[:12]
         part = lines.where(F.col("file_name").isin(names))
         staged = staged_lines(part, layout)
-        staged.write.mode("errorifexists").partitionBy("outcome", "data_year").parquet(
-            f"{data_dir}/batch={batch}/attempt={attempt}"
-        )
+        write_partitioned(staged, f"{data_dir}/batch={batch}/attempt={attempt}")
         entry = spark.createDataFrame([(n, batch, attempt) for n in names], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(log_dir)
     return read_incremental(spark, output_dir, _staged_schema(lines, layout))
