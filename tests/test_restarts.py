@@ -63,12 +63,20 @@ def _run_with_stop(run):
 
 
 def test_stream_ingest_survives_restart(spark, odd_dir):
-    src, _ = _stage(spark, odd_dir)
+    records = death_records(spark, odd_dir)
+    years = sorted(r[0] for r in records.select(F.year("loaded_at")).distinct().collect())
+    src = tempfile.mkdtemp(prefix="arrivals-") + "/src"
     out = tempfile.mkdtemp(prefix="stream-ingest-") + "/out"
-    table = _run_with_stop(lambda stop: jobs.stream_ingest_records(spark, src, out, files_per_batch=2,
-                                                                    stop_after_batches=stop))
-    want = death_records(spark, odd_dir).dropDuplicates()
-    assert _sorted(table) == _sorted(want)
+    half = len(years) // 2
+    # First run sees the early arrivals only; the restarted run picks up the rest.
+    for y in years[:half]:
+        records.where(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(src)
+    first = jobs.stream_ingest_records(spark, src, out, files_per_batch=2)
+    assert first.count() == first.select("record_id").distinct().count()
+    for y in years[half:]:
+        records.where(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(src)
+    table = jobs.stream_ingest_records(spark, src, out, files_per_batch=2)
+    assert _sorted(table) == _sorted(records.dropDuplicates())
     assert table.count() == table.select("record_id").distinct().count()
 
 

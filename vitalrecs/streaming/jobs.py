@@ -17,10 +17,10 @@ never read and nothing needs deleting. Aggregating reports write the batch's
 partial counts (bounded by the report's keys, not by the records); the
 running result is the sum of the committed partials, so there is no
 lateness cut-off and a row that arrives years after its data year still
-counts. The record table is written deduplicated: a batch drops copies
-within itself and rows whose record already sits in the committed table,
-found by a semi-join that broadcasts only the batch's own (checked) keys and
-prunes the table's data-year partitions.
+counts.
+
+The record table instead uses the built-in pieces: streaming deduplication
+on ``record_id`` with its state store, and the exactly-once Parquet file sink.
 """
 
 from __future__ import annotations
@@ -129,29 +129,36 @@ def run_until_caught_up(
 
 # ------------------------------------------------------------------ record table
 
-def _new_records(batch: DataFrame, output_dir: str, schema: T.StructType) -> DataFrame:
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates()
-    table = committed(spark, output_dir, schema)
-    keys = fresh.select("data_year", "record_id").distinct()
-    small, _ = broadcast_if_small(keys)
-    present = table.select("data_year", "record_id").join(small, ["data_year", "record_id"], "left_semi")
-    return fresh.join(present, ["data_year", "record_id"], "left_anti")
-
-
 def stream_ingest_records(
     spark: SparkSession,
     source_dir: str,
     output_dir: str,
     files_per_batch: int = 1,
-    stop_after_batches: int | None = None,
 ) -> DataFrame:
-    """Append arriving records to a deduplicated record table; return the table."""
+    """Append arriving records to a deduplicated record table; return the table.
+
+    ``dropDuplicates("record_id")`` keeps the ids seen so far in the state
+    store (use the RocksDB provider at scale, see
+    ``vitalrecs.session.recommended_settings``), so a copy is dropped however
+    late it arrives; rows sharing a record id are equal, so keeping the first
+    keeps the record unchanged. The file sink's metadata log commits each
+    micro-batch exactly once, and the checkpoint makes a restarted job resume
+    after the last committed batch. The table is partitioned by data year.
+    """
+    table = f"{output_dir}/table"
     stream = record_stream(spark, source_dir, files_per_batch=files_per_batch)
-    schema = stream.schema
-    handler = BatchCommitter(output_dir, lambda b: _new_records(b, output_dir, schema), stop_after_batches)
-    run_until_caught_up(stream, handler, output_dir)
-    return committed(spark, output_dir, schema).select(*DEATH_RECORD_COLUMNS)
+    query = (
+        stream.dropDuplicates(["record_id"])
+        .writeStream.format("parquet")
+        .option("path", table)
+        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .partitionBy("data_year")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(stream.schema).parquet(table).select(*DEATH_RECORD_COLUMNS)
 
 
 # ------------------------------------------------------------------ running aggregates
