@@ -102,3 +102,12 @@ def test_stream_ranking_and_cohorts_match_batch(spark, odd_dir):
     got = _run_with_stop(lambda stop: jobs.stream_cohort_probability(spark, src, out, cohorts,
                                                                       stop_after_batches=stop))
     assert_same(got.collect(), cr.cohort_probability(spark, odd_dir).collect(), got.columns)
+
+
+def test_written_audit_matches_direct_audit(spark, odd_dir):
+    from vitalrecs.sources.layouts import load_audit
+
+    lines = read_table(spark, odd_dir, "college_lines")
+    result = ing.ingest_lines(lines, COLLEGE, tempfile.mkdtemp(prefix="audit-") + "/out")
+    assert _sorted(result.audit.select(*load_audit(lines, COLLEGE).columns)) == _sorted(load_audit(lines, COLLEGE))
+    assert result.typed.count() + result.quarantine.count() == lines.count()

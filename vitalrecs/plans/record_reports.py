@@ -309,7 +309,9 @@ def dedupe_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     from vitalrecs.storage import fresh_output_dir
 
     out = output_dir or fresh_output_dir(spark, "dedupe_records")
-    deduplicated(_records(spark, data_dir)).write.mode("errorifexists").partitionBy("data_year").parquet(out)
+    # Group rows by year before writing so each year gets a few well-sized files.
+    unique = deduplicated(_records(spark, data_dir)).hint("rebalance", "data_year")
+    unique.write.mode("errorifexists").partitionBy("data_year").parquet(out)
     return spark.read.parquet(out).select(*DEATH_RECORD_COLUMNS)
 
 

@@ -5,8 +5,9 @@ written once, partitioned by ``outcome`` (``loaded`` or ``quarantine``) and
 then by ``data_year``. The typed table is the ``outcome=loaded`` folder,
 partitioned by data year; the quarantine is the ``outcome=quarantine``
 folder with each rejected line's file, number, reason and unchanged text. The
-per-file audit is an aggregate over the written table that reads only two
-columns.
+per-file audit (lines read, loaded and rejected per reason) is an aggregate
+over the written table that reads only three columns; it is written beside
+it, one row per file.
 
 Incremental ingest treats each distinct ``file_name`` as an arriving file and
 commits whole files in name order. Every commit writes its files under a
@@ -71,19 +72,27 @@ def audit_of(staged: DataFrame) -> DataFrame:
 
 def read_ingest(spark: SparkSession, path: str, schema: T.StructType) -> IngestResult:
     """Open the typed table, quarantine and audit of an ingest folder."""
-    staged = spark.read.schema(schema).parquet(path)
+    staged = spark.read.schema(schema).parquet(f"{path}/lines")
     typed = staged.where(F.col("outcome") == "loaded").select(*TYPED_LINE_COLUMNS)
     quarantine = staged.where(F.col("outcome") == "quarantine").select(*LINE_KEY_COLUMNS, "reason", "line")
-    return IngestResult(path, typed, quarantine, audit_of(staged))
+    return IngestResult(path, typed, quarantine, spark.read.parquet(f"{path}/audit"))
 
 
 def ingest_lines(
     lines: DataFrame, layout: Layout | str, output_dir: str, quote: str | None = None, header: bool = False
 ) -> IngestResult:
-    """Validate, type and write all lines in one pass; return the written tables."""
+    """Validate, type and write all lines in one pass, then write the per-file audit.
+
+    ``<output_dir>/lines`` holds every line partitioned by outcome and data
+    year (typed table and quarantine); ``<output_dir>/audit`` holds the
+    per-file counts, aggregated from the written lines (two columns read).
+    """
+    spark = lines.sparkSession
     staged = staged_lines(lines, layout, quote, header)
-    write_partitioned(staged, output_dir)
-    return read_ingest(lines.sparkSession, output_dir, staged.schema)
+    write_partitioned(staged, f"{output_dir}/lines")
+    written = spark.read.schema(staged.schema).parquet(f"{output_dir}/lines")
+    audit_of(written).coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/audit")
+    return read_ingest(spark, output_dir, staged.schema)
 
 
 def write_partitioned(staged: DataFrame, path: str) -> None:
