@@ -339,3 +339,16 @@ def kmeans_record_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed:
     clusters = kmeans_clusters(records, k=k, seed=seed)
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clusters.join(sizes, "cluster").select("record_id", "cluster", "cluster_size")
+
+
+def record_copy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records were delivered once, twice, ...: the size of the deduplication problem.
+
+    Rows are grouped by ``record_id`` (partial aggregation collapses copies of
+    a record inside each task, so a record delivered very often costs one row
+    per task), then the per-record counts are counted.
+    """
+    per_record = _records(spark, data_dir).groupBy("record_id").agg(F.count(F.lit(1)).alias("copies"))
+    return per_record.groupBy(F.col("copies").cast("int").alias("n_copies")).agg(
+        F.count(F.lit(1)).alias("n_records")
+    )

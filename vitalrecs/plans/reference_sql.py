@@ -227,6 +227,10 @@ FROM (SELECT age_bin_27, count(*) AS n FROM death_records GROUP BY 1)"""
 
 DEDUPE_RECORDS_SQL = "SELECT DISTINCT * FROM death_records"
 
+RECORD_COPY_HISTOGRAM_SQL = """
+SELECT CAST(copies AS INTEGER) AS n_copies, count(*) AS n_records
+FROM (SELECT record_id, count(*) AS copies FROM death_records GROUP BY record_id) GROUP BY 1"""
+
 FILTER_CONTAINS_SQL = "SELECT * FROM death_records WHERE contains(sex, 'M') AND contains(manner, '2')"
 
 FILTER_EQUALS_SQL = "SELECT * FROM death_records WHERE sex = 'M' AND manner = '3'"
