@@ -59,6 +59,8 @@ def test_four_field_probability_exact_manner(spark, golden):
     assert ratios(all_years, "label") == {"a": (1, 5), "b": (1, 2), "c": (0, 0)}
     year_2005 = cr.cohort_probability_by_year(spark, golden, year=2005, manner="3")
     assert ratios(year_2005, "label") == {"a": (1, 2), "b": (1, 1), "c": (0, 0)}
+    every_year = cr.cohort_probability_by_year(spark, golden, year=-1, manner="3")
+    assert ratios(every_year, "label") == {"a": (1, 5), "b": (1, 2), "c": (0, 0)}
 
 
 def test_cause_ranking_by_cohort(spark, golden):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitalrecs.functions.text import contains_text, equals_text
 from vitalrecs.operators import cohorts as coh
 from vitalrecs.operators.counts import fraction, share_of_total
+from vitalrecs.operators.filters import filter_year
 from vitalrecs.operators.ordering import count_desc_then_key, with_positions
 from vitalrecs.sources.tables import death_records, read_table
 
@@ -61,9 +62,14 @@ def cohort_probability(spark: SparkSession, data_dir: str, manner: str = "3") ->
     )
 
 
-def cohort_probability_by_year(spark: SparkSession, data_dir: str, year: int = 2009, manner: str = "1") -> DataFrame:
-    """Per four-field cohort within one data year: the share of members whose manner equals ``manner``."""
-    records = death_records(spark, data_dir).where(F.col("data_year") == year)
+def cohort_probability_by_year(
+    spark: SparkSession, data_dir: str, year: int | None = 2009, manner: str = "1"
+) -> DataFrame:
+    """Per four-field cohort within one data year: the share of members whose manner equals ``manner``.
+
+    ``year`` narrows both counts; ``None`` or ``-1`` counts every year.
+    """
+    records = filter_year(death_records(spark, data_dir), year)
     return cohort_probability_of(records, four_field_cohorts(spark, data_dir), equals_text("manner", manner))
 
 
@@ -115,10 +121,8 @@ def _cause_ranking(records: DataFrame, cohorts: DataFrame, keys: tuple[str, ...]
 
 
 def cause_ranking_by_cohort(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Per four-field cohort: each 39-bin cause's count, share of the cohort and rank."""
-    records = death_records(spark, data_dir)
-    if year is not None and year != -1:
-        records = records.where(F.col("data_year") == year)
+    """Per four-field cohort: each 39-bin cause's count, share of the cohort and rank (optionally one year)."""
+    records = filter_year(death_records(spark, data_dir), year)
     ranked = _cause_ranking(records, four_field_cohorts(spark, data_dir), ())
     return ranked.select("cohort_id", "label", "cause_bin", "n", "fraction", "pos")
 
