@@ -330,3 +330,15 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_repartitioning_changes_nothing(spark, odd_dir):
+    records = death_records(spark, odd_dir)
+    cohorts = cr.four_field_cohorts(spark, odd_dir)
+    flags = {"n_match": contains_text("manner", "1")}
+    base = coh.cohort_totals(records, cohorts, keys=("cause_bin_39",), flags=flags)
+    spread = coh.cohort_totals(records.repartition(37, "record_id"), cohorts, keys=("cause_bin_39",), flags=flags)
+    one = coh.cohort_totals(records.coalesce(1), cohorts, keys=("cause_bin_39",), flags=flags)
+    want = sorted(map(tuple, base.collect()), key=repr)
+    assert sorted(map(tuple, spread.collect()), key=repr) == want
+    assert sorted(map(tuple, one.collect()), key=repr) == want
