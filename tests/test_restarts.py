@@ -78,6 +78,20 @@ def test_stream_ingest_survives_restart(spark, odd_dir):
     table = jobs.stream_ingest_records(spark, src, out, files_per_batch=2)
     assert _sorted(table) == _sorted(records.dropDuplicates())
     assert table.count() == table.select("record_id").distinct().count()
+    plain = jobs.stream_ingest_records(spark, src, tempfile.mkdtemp(prefix="plain-") + "/out", pre_dedupe=False)
+    assert _sorted(plain) == _sorted(table)
+
+
+def test_task_level_first_copies():
+    import pyarrow as pa
+
+    # Made-up ids: repeats inside a batch, across batches, a NULL id and an id 0.
+    batches = [
+        pa.record_batch({"record_id": pa.array([5, 5, 7, None, 9], pa.int64())}),
+        pa.record_batch({"record_id": pa.array([7, 0, 8, 5, 8, None, 0], pa.int64())}),
+    ]
+    kept = [b.column(0).to_pylist() for b in jobs._first_copies("record_id")(iter(batches))]
+    assert kept == [[5, 7, None, 9], [0, 8, None]]
 
 
 def test_stream_counts_survive_restart(spark, odd_dir):

@@ -129,11 +129,40 @@ def run_until_caught_up(
 
 # ------------------------------------------------------------------ record table
 
+def _first_copies(key: str):
+    """Per task: keep the first row of each key not yet seen by this task (vectorised over Arrow batches).
+
+    Rows with a NULL key are all kept; the stateful step after the shuffle
+    decides them.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def run(batches):
+        seen = np.empty(0, dtype=np.int64)
+        for batch in batches:
+            col = batch.column(batch.schema.get_field_index(key))
+            valid = np.asarray(pc.is_valid(col).to_numpy(zero_copy_only=False), dtype=bool)
+            ids = pc.fill_null(col, 0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
+            at = np.nonzero(valid)[0]
+            _, first = np.unique(ids[at], return_index=True)
+            fresh = at[first]
+            fresh = fresh[~np.isin(ids[fresh], seen)]
+            keep = ~valid
+            keep[fresh] = True
+            seen = np.union1d(seen, ids[at])
+            yield batch.filter(pa.array(keep))
+
+    return run
+
+
 def stream_ingest_records(
     spark: SparkSession,
     source_dir: str,
     output_dir: str,
     files_per_batch: int = 1,
+    pre_dedupe: bool = True,
 ) -> DataFrame:
     """Append arriving records to a deduplicated record table; return the table.
 
@@ -144,11 +173,17 @@ def stream_ingest_records(
     keeps the record unchanged. The file sink's metadata log commits each
     micro-batch exactly once, and the checkpoint makes a restarted job resume
     after the last committed batch. The table is partitioned by data year.
+
+    With ``pre_dedupe`` each task first drops the copies it has already seen,
+    before the shuffle into the state store, so a record delivered very many
+    times reaches its state partition at most once per input task instead of
+    concentrating all its copies there.
     """
     table = f"{output_dir}/table"
     stream = record_stream(spark, source_dir, files_per_batch=files_per_batch)
+    source = stream.mapInArrow(_first_copies("record_id"), stream.schema) if pre_dedupe else stream
     query = (
-        stream.dropDuplicates(["record_id"])
+        source.dropDuplicates(["record_id"])
         .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
