@@ -108,7 +108,7 @@ def incremental_file_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_lines_per_commit: int = 50_000_000,
+    max_lines_per_commit: int = 500_000_000,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Ingest the year-first files as they arrive, whole files in name order, resuming after a stop."""

@@ -157,7 +157,7 @@ def incremental_ingest(
     lines: DataFrame,
     layout: Layout | str,
     output_dir: str,
-    max_lines_per_commit: int = 50_000_000,
+    max_lines_per_commit: int = 500_000_000,
     files_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> IngestResult:
@@ -166,7 +166,10 @@ def incremental_ingest(
     Pending files are found with one aggregate over ``file_name`` (line
     counts per uncommitted file; the list is as long as the number of files)
     and grouped into commits of whole files of up to ``max_lines_per_commit``
-    lines, so a commit is one scan whatever the number of files.
+    lines, so a commit is one scan whatever the number of files. The scan
+    filters on ``file_name``; when the lines table is clustered by file (as
+    landed files are), Parquet statistics skip the other files, so a full
+    backfill reads each line about once.
     ``max_commits`` stops after that many commits, leaving the rest for the
     next run. Re-running after any stop finishes the remaining files; each
     accepted line ends up in the typed table exactly once.
