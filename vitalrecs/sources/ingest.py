@@ -79,7 +79,12 @@ def read_ingest(spark: SparkSession, path: str, schema: T.StructType) -> IngestR
 
 
 def ingest_lines(
-    lines: DataFrame, layout: Layout | str, output_dir: str, quote: str | None = None, header: bool = False
+    lines: DataFrame,
+    layout: Layout | str,
+    output_dir: str,
+    quote: str | None = None,
+    header: bool = False,
+    balance_files: bool = True,
 ) -> IngestResult:
     """Validate, type and write all lines in one pass, then write the per-file audit.
 
@@ -89,22 +94,24 @@ def ingest_lines(
     """
     spark = lines.sparkSession
     staged = staged_lines(lines, layout, quote, header)
-    write_partitioned(staged, f"{output_dir}/lines")
+    write_partitioned(staged, f"{output_dir}/lines", balance_files)
     written = spark.read.schema(staged.schema).parquet(f"{output_dir}/lines")
     audit_of(written).coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/audit")
     return read_ingest(spark, output_dir, staged.schema)
 
 
-def write_partitioned(staged: DataFrame, path: str) -> None:
+def write_partitioned(staged: DataFrame, path: str, balance_files: bool = True) -> None:
     """Write staged lines partitioned by outcome and data year, with well-sized files.
 
-    The rebalance hint groups rows by the partition columns so each task
-    writes few folders, while adaptive execution splits a data year that
-    holds a large share of the rows into several tasks and merges small ones.
-    Without it every input split would write a file into every folder.
+    With ``balance_files`` a rebalance hint groups rows by the partition
+    columns so each task writes few folders, while adaptive execution splits
+    a data year that holds a large share of the rows into several tasks and
+    merges small ones. It costs a shuffle; without it every input split
+    writes a file into every folder it has rows for, which is cheap only when
+    the input is already clustered by year (one year per delivered file).
     """
-    balanced = staged.hint("rebalance", "outcome", "data_year")
-    balanced.write.mode("errorifexists").partitionBy("outcome", "data_year").parquet(path)
+    out = staged.hint("rebalance", "outcome", "data_year") if balance_files else staged
+    out.write.mode("errorifexists").partitionBy("outcome", "data_year").parquet(path)
 
 
 # ---------------------------------------------------------------- incremental ingest
