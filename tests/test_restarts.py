@@ -125,3 +125,12 @@ def test_written_audit_matches_direct_audit(spark, odd_dir):
     result = ing.ingest_lines(lines, COLLEGE, tempfile.mkdtemp(prefix="audit-") + "/out")
     assert _sorted(result.audit.select(*load_audit(lines, COLLEGE).columns)) == _sorted(load_audit(lines, COLLEGE))
     assert result.typed.count() + result.quarantine.count() == lines.count()
+
+
+def test_stream_cohort_cause_ranking_matches_batch(spark, odd_dir):
+    src, _ = _stage(spark, odd_dir)
+    out = tempfile.mkdtemp(prefix="stream-cohort-causes-") + "/out"
+    cohorts = cr.four_field_cohorts(spark, odd_dir)
+    got = _run_with_stop(lambda stop: jobs.stream_cohort_cause_ranking(spark, src, out, cohorts,
+                                                                        stop_after_batches=stop))
+    assert_same(got.collect(), cr.cause_ranking_by_cohort(spark, odd_dir).collect(), got.columns)

@@ -539,6 +539,8 @@ STREAM_CAUSE_RANKING_SQL = CAUSE_RANKING_SQL
 
 STREAM_COHORT_PROBABILITY_SQL = COHORT_PROBABILITY_SQL
 
+STREAM_COHORT_CAUSE_RANKING_SQL = CAUSE_RANKING_BY_COHORT_SQL
+
 # Every reference statement by the report it checks.
 REFERENCE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value

@@ -6,6 +6,7 @@ from vitalrecs.streaming.jobs import (
     committed,
     record_stream,
     stream_cause_ranking,
+    stream_cohort_cause_ranking,
     stream_cohort_probability,
     stream_count_by_month,
     stream_ingest_records,
@@ -17,6 +18,7 @@ __all__ = [
     "committed",
     "record_stream",
     "stream_cause_ranking",
+    "stream_cohort_cause_ranking",
     "stream_cohort_probability",
     "stream_count_by_month",
     "stream_ingest_records",

@@ -204,6 +204,14 @@ _MONTH_PARTIAL = T.StructType(
 _CAUSE_PARTIAL = T.StructType(
     [T.StructField("cause_bin", T.IntegerType()), T.StructField("n", T.LongType())]
 )
+_COHORT_CAUSE_PARTIAL = T.StructType(
+    [
+        T.StructField("cohort_id", T.LongType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("cause_bin", T.IntegerType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
 _COHORT_PARTIAL = T.StructType(
     [
         T.StructField("cohort_id", T.LongType()),
@@ -284,3 +292,27 @@ def stream_cohort_probability(
     return full.select(
         "cohort_id", "label", "n_match", "n_total", fraction(F.col("n_match"), F.col("n_total")).alias("fraction")
     )
+
+
+def stream_cohort_cause_ranking(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    cohorts: DataFrame,
+    granularity: int = 39,
+    files_per_batch: int = 1,
+    stop_after_batches: int | None = None,
+) -> DataFrame:
+    """Running per-cohort cause ranking: each bin's member count, share of the cohort and rank."""
+    bin_name = f"cause_bin_{granularity}"
+
+    def partial(batch: DataFrame) -> DataFrame:
+        totals = coh.cohort_totals(batch, cohorts, keys=(bin_name,))
+        return totals.select("cohort_id", "label", F.col(bin_name).alias("cause_bin"), F.col("n_total").alias("n"))
+
+    _run_partials(spark, source_dir, output_dir, partial, files_per_batch, stop_after_batches)
+    parts = committed(spark, output_dir, _COHORT_CAUSE_PARTIAL)
+    counts = parts.groupBy("cohort_id", "label", "cause_bin").agg(F.sum("n").cast("long").alias("n"))
+    shared = share_of_total(counts, "cohort_id")
+    ranked = with_positions(shared, count_desc_then_key("n", "cause_bin"), within=("cohort_id",))
+    return ranked.select("cohort_id", "label", "cause_bin", "n", "fraction", "pos")
