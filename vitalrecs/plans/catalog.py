@@ -34,6 +34,7 @@ REPORTS: dict[str, Report] = {
     "sort_by_key": rr.sort_by_key,
     "dedupe_records": rr.dedupe_records,
     "record_copy_histogram": rr.record_copy_histogram,
+    "late_record_audit": rr.late_record_audit,
     "filter_contains": rr.filter_contains,
     "filter_equals": rr.filter_equals,
     "filter_year": rr.filter_year,

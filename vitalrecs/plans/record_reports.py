@@ -352,3 +352,24 @@ def record_copy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_record.groupBy(F.col("copies").cast("int").alias("n_copies")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
+
+
+def late_record_audit(spark: SparkSession, data_dir: str, usual_delay_years: int = 1) -> DataFrame:
+    """Per data year: deliveries, late deliveries and the longest delay, in calendar years.
+
+    A delivery is late when it was loaded in a calendar year after
+    ``data_year + usual_delay_years``. Late rows are why incremental reports
+    keep no lateness cut-off. One scan, one partial and final aggregate.
+    """
+    delay = F.year("loaded_at") - F.col("data_year")
+    records = _records(spark, data_dir).select("data_year", delay.alias("_delay"))
+    agg = records.groupBy("data_year").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("_delay") > usual_delay_years).alias("n_late"),
+        F.max("_delay").cast("int").alias("max_delay_years"),
+    )
+    return agg.select(
+        "data_year", "n_rows", "n_late",
+        (F.col("n_late").cast("double") / F.col("n_rows")).alias("late_share"),
+        "max_delay_years",
+    )

@@ -227,6 +227,12 @@ FROM (SELECT age_bin_27, count(*) AS n FROM death_records GROUP BY 1)"""
 
 DEDUPE_RECORDS_SQL = "SELECT DISTINCT * FROM death_records"
 
+LATE_RECORD_AUDIT_SQL = """
+SELECT data_year, count(*) AS n_rows, count(*) FILTER (WHERE year(loaded_at) - data_year > 1) AS n_late,
+       (count(*) FILTER (WHERE year(loaded_at) - data_year > 1))::DOUBLE / count(*) AS late_share,
+       CAST(max(year(loaded_at) - data_year) AS INTEGER) AS max_delay_years
+FROM death_records GROUP BY data_year"""
+
 RECORD_COPY_HISTOGRAM_SQL = """
 SELECT CAST(copies AS INTEGER) AS n_copies, count(*) AS n_records
 FROM (SELECT record_id, count(*) AS copies FROM death_records GROUP BY record_id) GROUP BY 1"""
