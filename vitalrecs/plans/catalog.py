@@ -19,6 +19,7 @@ REPORTS: dict[str, Report] = {
     "count_where": rr.count_where,
     "join_counts": rr.join_counts,
     "manner_rate_by_category": rr.manner_rate_by_category,
+    "manner_rate_by_category_per_year": rr.manner_rate_by_category_per_year,
     "suicide_rate_by_sex": rr.suicide_rate_by_sex,
     "attribute_share_by_bin": rr.attribute_share_by_bin,
     "two_attribute_count_by_bin": rr.two_attribute_count_by_bin,

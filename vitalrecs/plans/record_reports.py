@@ -373,3 +373,15 @@ def late_record_audit(spark: SparkSession, data_dir: str, usual_delay_years: int
         (F.col("n_late").cast("double") / F.col("n_rows")).alias("late_share"),
         "max_delay_years",
     )
+
+
+def manner_rate_by_category_per_year(
+    spark: SparkSession, data_dir: str, category: str = "marital_status", manner: str = "2"
+) -> DataFrame:
+    """Per category value and data year: the share of deaths whose manner contains ``manner``.
+
+    Follows a rate over time; one conditional aggregate on (value, year).
+    Values and years without a matching death are left out.
+    """
+    out = conditional_ratio(_records(spark, data_dir), [category, "data_year"], contains_text("manner", manner))
+    return out.select(category, "data_year", "n_match", "n_total", "fraction")

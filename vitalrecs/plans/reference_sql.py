@@ -154,6 +154,11 @@ SELECT marital_status, n_match, n_total, n_match::DOUBLE / n_total AS fraction F
   SELECT marital_status, count(*) FILTER (WHERE contains(manner, '2')) AS n_match, count(*) AS n_total
   FROM death_records GROUP BY marital_status) WHERE n_match > 0"""
 
+MANNER_RATE_BY_CATEGORY_PER_YEAR_SQL = """
+SELECT marital_status, data_year, n_match, n_total, n_match::DOUBLE / n_total AS fraction FROM (
+  SELECT marital_status, data_year, count(*) FILTER (WHERE contains(manner, '2')) AS n_match, count(*) AS n_total
+  FROM death_records GROUP BY marital_status, data_year) WHERE n_match > 0"""
+
 SUICIDE_RATE_BY_SEX_SQL = """
 SELECT sex, edu_2003, n_match, n_total, n_match::DOUBLE / n_total AS fraction FROM (
   SELECT b.sex, r.edu_2003, count(*) FILTER (WHERE contains(r.manner, '2')) AS n_match, count(*) AS n_total
