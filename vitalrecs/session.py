@@ -31,6 +31,8 @@ def recommended_settings(
         "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
         "spark.sql.session.timeZone": "UTC",
+        # Let Spark delete checkpoint files of ranking steps once nothing references them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming deduplication keeps every record id seen; RocksDB keeps that state on disk.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,18 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame with a reliable checkpoint, fixing its partitions."""
+    """Materialise a DataFrame with a reliable checkpoint, fixing its partitions.
+
+    The frame is persisted first so that writing the checkpoint reads the
+    computed partitions instead of computing them a second time; the
+    persisted copy is released once the checkpoint exists.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
