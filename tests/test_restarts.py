@@ -134,3 +134,24 @@ def test_stream_cohort_cause_ranking_matches_batch(spark, odd_dir):
     got = _run_with_stop(lambda stop: jobs.stream_cohort_cause_ranking(spark, src, out, cohorts,
                                                                         stop_after_batches=stop))
     assert_same(got.collect(), cr.cause_ranking_by_cohort(spark, odd_dir).collect(), got.columns)
+
+
+def test_compacted_totals_stay_exact(spark, odd_dir):
+    records = death_records(spark, odd_dir)
+    years = sorted(r[0] for r in records.select(F.year("loaded_at")).distinct().collect())
+    src = tempfile.mkdtemp(prefix="arrivals-") + "/src"
+    out = tempfile.mkdtemp(prefix="stream-compact-") + "/out"
+    want = count_by_key(records.where(F.col("manner") == "3"), "month_of_death")
+    half = len(years) // 2
+    for y in years[:half]:
+        records.where(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(src)
+    first = jobs.stream_count_by_month(spark, src, out, compact_after=2)
+    assert spark.read.parquet(f"{out}/_compactions").count() == 1
+    for y in years[half:]:
+        records.where(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(src)
+    got = jobs.stream_count_by_month(spark, src, out, compact_after=2)
+    assert spark.read.parquet(f"{out}/_compactions").count() == 2
+    assert_same(got.collect(), want.collect(), got.columns)
+    again = jobs.stream_count_by_month(spark, src, out, compact_after=2)
+    assert_same(again.collect(), want.collect(), again.columns)
+    assert first.count() > 0

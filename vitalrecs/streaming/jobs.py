@@ -17,7 +17,8 @@ never read and nothing needs deleting. Aggregating reports write the batch's
 partial counts (bounded by the report's keys, not by the records); the
 running result is the sum of the committed partials, so there is no
 lateness cut-off and a row that arrives years after its data year still
-counts.
+counts. Old partials are folded into append-only snapshots
+(:func:`running_totals`), so reads stay small however long a stream runs.
 
 The record table instead uses the built-in pieces: streaming deduplication
 on ``record_id`` with its state store, and the exactly-once Parquet file sink.
@@ -58,18 +59,74 @@ def _read_commits(spark: SparkSession, output_dir: str) -> DataFrame:
         raise
 
 
-def committed(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
-    """The rows of every committed batch attempt, with ``schema`` as written."""
-    commits = _read_commits(spark, output_dir)
+def committed(
+    spark: SparkSession, output_dir: str, schema: T.StructType, after: int = -1, through: int | None = None
+) -> DataFrame:
+    """The rows of every committed batch attempt with ``after < batch_id <= through``, as written."""
+    commits = _read_commits(spark, output_dir).where(F.col("batch_id") > after)
+    if through is not None:
+        commits = commits.where(F.col("batch_id") <= through)
     full = T.StructType(list(schema.fields) + list(_COMMIT_SCHEMA.fields))
     if commits.limit(1).count() == 0:
         return spark.createDataFrame([], schema)
     data = f"{output_dir}/data"
-    rows = spark.read.schema(full).option("basePath", data).parquet(data)
+    rows = spark.read.schema(full).option("basePath", data).parquet(data).where(F.col("batch_id") > after)
     keys, _ = broadcast_if_small(commits)
     return rows.join(keys, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
+_COMPACTION_SCHEMA = T.StructType(
+    [T.StructField("through", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+
+
+def _read_compactions(spark: SparkSession, output_dir: str) -> DataFrame:
+    path = f"{output_dir}/_compactions"
+    try:
+        return spark.read.schema(_COMPACTION_SCHEMA).parquet(path)
+    except Exception as err:  # nothing has been compacted yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], _COMPACTION_SCHEMA)
+        raise
+
+
+def running_totals(
+    spark: SparkSession,
+    output_dir: str,
+    schema: T.StructType,
+    keys: list[str],
+    sums: list[str],
+    compact_after: int = 64,
+) -> DataFrame:
+    """The committed partial counts summed by ``keys``, compacting old batches as they pile up.
+
+    The totals are the latest compacted snapshot plus the partials of the
+    batches committed after it. When at least ``compact_after`` such batches
+    exist, the sum is written as a new snapshot under a fresh attempt folder
+    and logged; later reads start from it, so a read touches a bounded number
+    of small files however long the stream has run. Snapshots are only ever
+    added, never rewritten.
+    """
+    latest = _read_compactions(spark, output_dir).orderBy(F.col("through").desc(), "attempt").first()
+    through = -1 if latest is None else int(latest["through"])
+    newest = _read_commits(spark, output_dir).agg(F.max("batch_id")).first()[0]
+    newest = through if newest is None else int(newest)
+    fresh = committed(spark, output_dir, schema, after=through, through=newest)
+    if latest is None:
+        base = spark.createDataFrame([], schema)
+    else:
+        base = spark.read.schema(schema).parquet(f"{output_dir}/compacted/through={through}/attempt={latest['attempt']}")
+    summed = base.unionByName(fresh).groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+    if newest - through >= compact_after:
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{output_dir}/compacted/through={newest}/attempt={attempt}"
+        summed.coalesce(1).write.mode("errorifexists").parquet(path)
+        entry = spark.createDataFrame([(newest, attempt)], _COMPACTION_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{output_dir}/_compactions")
+        return spark.read.schema(summed.schema).parquet(path)
+    return summed
+
+
 class BatchCommitter:
     """``foreachBatch`` handler: skip committed batches, write, then log the commit."""
 
@@ -242,12 +299,11 @@ def month_counts(records: DataFrame, manner: str = "3") -> DataFrame:
 
 def stream_count_by_month(
     spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1,
-    stop_after_batches: int | None = None,
+    stop_after_batches: int | None = None, compact_after: int = 64,
 ) -> DataFrame:
     """Running counts of exact-manner-3 deaths per month of death."""
     _run_partials(spark, source_dir, output_dir, month_counts, files_per_batch, stop_after_batches)
-    parts = committed(spark, output_dir, _MONTH_PARTIAL)
-    return parts.groupBy("month_of_death").agg(F.sum("n").cast("long").alias("n"))
+    return running_totals(spark, output_dir, _MONTH_PARTIAL, ["month_of_death"], ["n"], compact_after)
 
 
 def male_cause_counts(records: DataFrame, granularity: int = 113) -> DataFrame:
@@ -258,12 +314,11 @@ def male_cause_counts(records: DataFrame, granularity: int = 113) -> DataFrame:
 
 def stream_cause_ranking(
     spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1,
-    stop_after_batches: int | None = None,
+    stop_after_batches: int | None = None, compact_after: int = 64,
 ) -> DataFrame:
     """Running ranking of male deaths by 113-bin cause, with shares of all male rows so far."""
     _run_partials(spark, source_dir, output_dir, male_cause_counts, files_per_batch, stop_after_batches)
-    parts = committed(spark, output_dir, _CAUSE_PARTIAL)
-    counts = parts.groupBy("cause_bin").agg(F.sum("n").cast("long").alias("n"))
+    counts = running_totals(spark, output_dir, _CAUSE_PARTIAL, ["cause_bin"], ["n"], compact_after)
     return with_positions(share_of_total(counts, ()), count_desc_then_key("n", "cause_bin"))
 
 
@@ -275,6 +330,7 @@ def stream_cohort_probability(
     event: Column | None = None,
     files_per_batch: int = 1,
     stop_after_batches: int | None = None,
+    compact_after: int = 64,
 ) -> DataFrame:
     """Running per-cohort shares of members meeting ``event`` (default: manner contains 3)."""
     event = event if event is not None else contains_text("manner", "3")
@@ -284,9 +340,8 @@ def stream_cohort_probability(
         return totals.select("cohort_id", "label", "n_total", "n_match")
 
     _run_partials(spark, source_dir, output_dir, partial, files_per_batch, stop_after_batches)
-    parts = committed(spark, output_dir, _COHORT_PARTIAL)
-    sums = parts.groupBy("cohort_id").agg(
-        F.sum("n_match").alias("n_match"), F.sum("n_total").alias("n_total")
+    sums = running_totals(
+        spark, output_dir, _COHORT_PARTIAL, ["cohort_id", "label"], ["n_total", "n_match"], compact_after
     )
     full = coh.with_all_cohorts(sums, cohorts, ("n_match", "n_total"))
     return full.select(
@@ -302,6 +357,7 @@ def stream_cohort_cause_ranking(
     granularity: int = 39,
     files_per_batch: int = 1,
     stop_after_batches: int | None = None,
+    compact_after: int = 64,
 ) -> DataFrame:
     """Running per-cohort cause ranking: each bin's member count, share of the cohort and rank."""
     bin_name = f"cause_bin_{granularity}"
@@ -311,8 +367,9 @@ def stream_cohort_cause_ranking(
         return totals.select("cohort_id", "label", F.col(bin_name).alias("cause_bin"), F.col("n_total").alias("n"))
 
     _run_partials(spark, source_dir, output_dir, partial, files_per_batch, stop_after_batches)
-    parts = committed(spark, output_dir, _COHORT_CAUSE_PARTIAL)
-    counts = parts.groupBy("cohort_id", "label", "cause_bin").agg(F.sum("n").cast("long").alias("n"))
+    counts = running_totals(
+        spark, output_dir, _COHORT_CAUSE_PARTIAL, ["cohort_id", "label", "cause_bin"], ["n"], compact_after
+    )
     shared = share_of_total(counts, "cohort_id")
     ranked = with_positions(shared, count_desc_then_key("n", "cause_bin"), within=("cohort_id",))
     return ranked.select("cohort_id", "label", "cause_bin", "n", "fraction", "pos")
