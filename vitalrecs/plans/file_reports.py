@@ -128,7 +128,8 @@ def convert_nber_to_export_csv(spark: SparkSession, data_dir: str, output_dir: s
     file, lines in source order.
     """
     out = output_dir or fresh_output_dir(spark, "convert_nber")
-    staged = ing.ingest_lines(nber_lines(spark, data_dir), NBER, f"{out}/ingest")
+    # The export below sorts the accepted lines anyway, so the staging write skips its rebalance.
+    staged = ing.ingest_lines(nber_lines(spark, data_dir), NBER, f"{out}/ingest", balance_files=False)
     converted = export_lines(staged.typed, keys=("file_name", "line_no"))
     ordered = converted.orderBy("file_name", "line_no")
     ordered.select("file_name", "line").write.mode("errorifexists").partitionBy("file_name").text(f"{out}/export")
