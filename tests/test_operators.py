@@ -342,3 +342,10 @@ def test_repartitioning_changes_nothing(spark, odd_dir):
     want = sorted(map(tuple, base.collect()), key=repr)
     assert sorted(map(tuple, spread.collect()), key=repr) == want
     assert sorted(map(tuple, one.collect()), key=repr) == want
+
+
+def test_cohort_join_hashes_on_band_bits(spark, odd_dir):
+    plan = _plan(cr.tag_cohorts(spark, odd_dir))
+    join = next(line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    assert "sex" in join and "_race_bit" in join and "_edu_bit" in join
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
