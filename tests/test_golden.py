@@ -109,3 +109,21 @@ def test_overlap_and_multiplicity(spark, golden):
     tagged = cr.tag_cohorts(spark, golden).groupBy("cohort_id").count().collect()
     assert {r["cohort_id"]: r["count"] for r in tagged} == {1: 3, 2: 2, 3: 1, 4: 2}
     assert mult == {0: 5, 1: 6, 2: 1}
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return write_data_dir(spark, [], GOLDEN_FIVE, GOLDEN_FOUR)
+
+
+def test_empty_tables(spark, empty):
+    assert [r["n"] for r in rr.count_where(spark, empty).collect()] == [0]
+    probs = cr.cohort_probability(spark, empty).collect()
+    assert len(probs) == len(GOLDEN_FIVE)
+    assert all(r["n_total"] == 0 and r["fraction"] is None for r in probs)
+    assert cr.cohort_probability_all_years(spark, empty).count() == 0
+    assert rr.cause_ranking(spark, empty).count() == 0
+    assert rr.sort_by_count(spark, empty).count() == 0
+    assert cr.cause_ranking_by_cohort_per_year(spark, empty).count() == 0
+    assert rr.manner_rate_all_categories(spark, empty).count() == 0
+    assert cr.cohort_match_multiplicity(spark, empty).count() == 0
