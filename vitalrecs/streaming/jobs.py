@@ -140,11 +140,15 @@ class BatchCommitter:
         self.process = process
         self.stop_after_batches = stop_after_batches
         self.handled = 0
+        self.done: set[int] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commits = _read_commits(spark, self.output_dir)
-        if commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        if self.done is None:
+            # Batch ids committed before this run; the log only grows through this handler afterwards.
+            ids = _read_commits(spark, self.output_dir).select("batch_id").collect()
+            self.done = {int(r["batch_id"]) for r in ids}
+        if int(batch_id) in self.done:
             return
         attempt = uuid.uuid4().hex[:12]
         out = self.process(batch)
@@ -153,6 +157,7 @@ class BatchCommitter:
         )
         entry = spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.output_dir}/_commits")
+        self.done.add(int(batch_id))
         self.handled += 1
         if self.stop_after_batches is not None and self.handled >= self.stop_after_batches:
             raise StopAfterCommit(f"stopped after batch {batch_id}")
