@@ -349,3 +349,15 @@ def test_cohort_join_hashes_on_band_bits(spark, odd_dir):
     join = next(line for line in plan.splitlines() if "BroadcastHashJoin" in line)
     assert "sex" in join and "_race_bit" in join and "_edu_bit" in join
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_kmeans_tolerates_an_empty_feature(spark):
+    rng = random.Random(9)
+    # Made-up points in two groups, with a feature that is never reported.
+    rows = [(i, i % 2, 5.0 * (i % 2) + rng.random(), None) for i in range(200)]
+    df = spark.createDataFrame(rows, "record_id long, truth int, a double, b double")
+    out = kmeans_clusters(df, k=2, keep=("record_id", "truth"), columns=("a", "b")).collect()
+    groups = {}
+    for r in out:
+        groups.setdefault(r["cluster"], set()).add(r["truth"])
+    assert len(out) == 200 and all(len(g) == 1 for g in groups.values())
