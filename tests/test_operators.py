@@ -361,3 +361,15 @@ def test_kmeans_tolerates_an_empty_feature(spark):
     for r in out:
         groups.setdefault(r["cluster"], set()).add(r["truth"])
     assert len(out) == 200 and all(len(g) == 1 for g in groups.values())
+
+
+def test_strict_load_equals_ingest(spark, odd_dir):
+    from vitalrecs.plans import file_reports as fr
+    from vitalrecs.sources.layouts import quarantined_lines
+
+    strict = fr.load_college_layout(spark, odd_dir, strict=True)
+    lenient = fr.load_college_layout(spark, odd_dir)
+    lines = spark.read.parquet(f"{odd_dir}/college_lines.parquet")
+    rejected = quarantined_lines(lines, COLLEGE)
+    assert strict.count() + rejected.count() == lines.count()
+    assert strict.count() < lenient.count()

@@ -46,19 +46,23 @@ def kaggle_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ lenient loads
 
-def load_college_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the year-first 18-field lines leniently: one row per non-blank line."""
-    return lay.load_layout(college_lines(spark, data_dir), COLLEGE)
+def _load(lines: DataFrame, layout, strict: bool) -> DataFrame:
+    return lay.accepted_records(lines, layout) if strict else lay.load_layout(lines, layout)
 
 
-def load_kaggle_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the 38-field lines by fixed positions, leniently."""
-    return lay.load_layout(kaggle_lines(spark, data_dir), KAGGLE)
+def load_college_layout(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Type the year-first 18-field lines: leniently (one row per non-blank line), or only valid lines."""
+    return _load(college_lines(spark, data_dir), COLLEGE, strict)
 
 
-def load_nber_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the long 116-plus-field lines by fixed positions, leniently."""
-    return lay.load_layout(nber_lines(spark, data_dir), NBER)
+def load_kaggle_layout(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Type the 38-field lines by fixed positions, leniently or strictly."""
+    return _load(kaggle_lines(spark, data_dir), KAGGLE, strict)
+
+
+def load_nber_layout(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Type the long 116-plus-field lines by fixed positions, leniently or strictly."""
+    return _load(nber_lines(spark, data_dir), NBER, strict)
 
 
 def load_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
