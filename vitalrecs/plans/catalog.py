@@ -53,6 +53,7 @@ REPORTS: dict[str, Report] = {
     "cohort_probability_by_year": cr.cohort_probability_by_year,
     "cohort_probability_all_years": cr.cohort_probability_all_years,
     "cohort_manner_matrix": cr.cohort_manner_matrix,
+    "cohort_manner_matrix_per_year": cr.cohort_manner_matrix_per_year,
     "cause_ranking_by_cohort": cr.cause_ranking_by_cohort,
     "cause_ranking_by_cohort_per_year": cr.cause_ranking_by_cohort_per_year,
     "cohort_overlap_matrix": cr.cohort_overlap_matrix,

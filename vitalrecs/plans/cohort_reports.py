@@ -112,6 +112,25 @@ def cohort_manner_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_manner_matrix_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per five-field cohort, data year and manner among its members that year: the share with that manner.
+
+    Follows a cohort's composition over time; shares of a cohort-year sum to 1.
+    """
+    totals = coh.cohort_totals(
+        death_records(spark, data_dir), five_field_cohorts(spark, data_dir), keys=("data_year", "manner")
+    )
+    counts = totals.select("cohort_id", "label", "data_year", "manner", F.col("n_total").alias("n_match"))
+    members = counts.groupBy(F.col("cohort_id").alias("_cid"), F.col("data_year").alias("_yr")).agg(
+        F.sum("n_match").alias("n_total")
+    )
+    joined = counts.join(members, (F.col("cohort_id") == F.col("_cid")) & (F.col("data_year") == F.col("_yr")))
+    return joined.select(
+        "cohort_id", "label", "data_year", "manner", "n_match", "n_total",
+        fraction(F.col("n_match"), F.col("n_total")).alias("fraction"),
+    )
+
+
 def _cause_ranking(records: DataFrame, cohorts: DataFrame, keys: tuple[str, ...], granularity: int = 39) -> DataFrame:
     bin_name = f"cause_bin_{granularity}"
     totals = coh.cohort_totals(records, cohorts, keys=(*keys, bin_name))

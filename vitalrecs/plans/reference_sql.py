@@ -324,6 +324,14 @@ SELECT cohort_id, label, manner, n_match, n_total, n_match::DOUBLE / n_total AS
          sum(count(*)) OVER (PARTITION BY cohort_id) AS n_total
   FROM members GROUP BY cohort_id, label, manner)"""
 
+COHORT_MANNER_MATRIX_PER_YEAR_SQL = f"""
+WITH {_cohorts('cohorts_five', True)},
+{_members('death_records', True)}
+SELECT cohort_id, label, data_year, manner, n_match, n_total, n_match::DOUBLE / n_total AS fraction FROM (
+  SELECT cohort_id, label, data_year, manner, count(*) AS n_match,
+         sum(count(*)) OVER (PARTITION BY cohort_id, data_year) AS n_total
+  FROM members GROUP BY cohort_id, label, data_year, manner)"""
+
 CAUSE_RANKING_BY_COHORT_SQL = f"""
 WITH {_cohorts('cohorts_four', False)},
 {_members('death_records', False)}
