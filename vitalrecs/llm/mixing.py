@@ -225,11 +225,11 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source")
     A document appears once for every pass of the mix that takes words of it,
     with just those words. Documents the mix takes nothing of do not appear.
     """
-    sized = with_sizes(docs.withColumn("_text", F.col(text)), [*docs.columns], "_text")
+    sized = with_sizes(docs.withColumn("_text", F.col(text)), docs.columns, "_text")
     spans = mix(sized, stored(source_targets(sized, source), "mix-targets"), source)
     chosen = spans.groupBy("_row", "round").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans")
-    )
+    ).select("_row", "_spans")
     rows = sized.join(chosen, "_row").select(
         *[c for c in docs.columns if c != text], utf8(text).alias("_utf8"), "_spans"
     )

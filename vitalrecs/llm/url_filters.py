@@ -13,8 +13,7 @@ the first filter that a key fails tells whether it is listed.
 
 A cascade takes about ``1.5 * log2(universe / listed)`` bits for each listed
 key, whatever the number of pages, and is checked against ``MAX_CASCADE_BYTES``
-before it goes into the plan. A longer rule list is split by key hash into
-several cascades of half the size, a quarter, and so on.
+before it goes into the plan; that is room for some ten million rules.
 
 Everything runs as DataFrame expressions. A null URL or one without ``://`` has
 an empty host and path, so no rule fits it.
@@ -71,7 +70,7 @@ def _passes(key: Column, level: int, bloom: Filter) -> Column:
     tests = []
     for position in _positions(key, level, bits, hashes):
         octet = F.conv(F.hex(F.substr(F.lit(data), (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        tests.append(F.shiftright(octet, 0).bitwiseAND(F.element_at(
+        tests.append(octet.bitwiseAND(F.element_at(
             F.array(*[F.lit(1 << b) for b in range(8)]), (position % 8 + 1).cast("int"))) > 0)
     return reduce(Column.__and__, tests)
 
@@ -96,7 +95,7 @@ def build_cascade(universe: DataFrame) -> list[Filter]:
     inside, outside, cascade = listed.count(), others.count(), []
     size = inside * max(1.0, math.log2(max(outside, 1) / max(inside, 1))) * 1.5 / 4
     if size > MAX_CASCADE_BYTES:
-        raise ValueError(f"a cascade of {inside} keys would take {size:.0f} bytes; split the rules into more parts")
+        raise ValueError(f"a cascade of {inside} keys would take {size:.0f} bytes")
     error = min(0.5, inside / max(outside, 1) / math.sqrt(2))
     while inside:
         bloom = _bloom(listed, len(cascade), inside, error)

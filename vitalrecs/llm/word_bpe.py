@@ -26,7 +26,11 @@ WORD_END = "</w>"
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}\x01]+")
 OTHER_SPACE = regex.compile(r"\s+")
 # Bytes used as marks, and characters whose class depends on the Unicode version.
-UNUSUAL = regex.compile("[\0\x01\U00010000-\U0001efff\U00020000-\U0010ffff]")
+RECENT = (
+    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u1c89\u208f\u209d\u209e\u209f\ua7cb\ua7cc\ua7ce\ua7cf"
+    "\ua7d2\ua7d4\ua7da\ua7dc\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+)
+UNUSUAL = regex.compile(f"[{RECENT}\0\x01\U00010000-\U0001efff\U00020000-\U0010ffff]")
 
 
 def byte_symbols() -> dict[str, int]:
