@@ -216,17 +216,16 @@ def _sample(length: int, sorters: int, cutters: int) -> Callable:
     def send(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         docs, keys, spans = (np.concatenate(column) for column in zip(*parts, strict=True))
         order = np.lexsort((docs, spans, keys))
-        docs, keys, spans = docs[order], keys[order], spans[order]
-        new = _firsts(keys, spans)
-        again = docs > _group_least(new, docs)
+        new = _firsts(keys[order], spans[order])
+        again = np.sort(order[docs[order] > _group_least(new, docs[order])])
         yield _packed(COVERED, docs[again] % cutters, docs[again], spans[again])
-        docs, keys, spans = docs[new], keys[new], spans[new]
-        starts = np.flatnonzero(_firsts(keys))
-        counts = np.diff(np.append(starts, len(keys)))
-        spread = (np.repeat(counts, counts) > MANY_SPANS) & (np.arange(len(keys)) - np.repeat(starts, counts) > 1)
+        order = order[new]
+        starts = np.flatnonzero(_firsts(keys[order]))
+        counts = np.diff(np.append(starts, len(order)))
+        spread = (np.repeat(counts, counts) > MANY_SPANS) & (np.arange(len(order)) - np.repeat(starts, counts) > 1)
         for state, mask, by in ((SORT, ~spread, keys), (SPREAD, spread, spans)):
-            places = (by[mask] % np.uint64(sorters)).astype(np.int64)
-            yield _packed(state, places, docs[mask], keys[mask], spans[mask])
+            sent = np.sort(order[mask])  # neighbours in a document stay together: that packs well
+            yield _packed(state, (by[sent] % np.uint64(sorters)).astype(np.int64), docs[sent], keys[sent], spans[sent])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, gathered = [], 0
@@ -303,17 +302,16 @@ def _open_strings(length: int, sorters: int, cutters: int) -> Callable[[pa.Table
             first, count = runs.first[named], runs.last[named] - runs.first[named] + 1
             at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             doc = np.repeat(runs.doc[named], count)
-            parts.append((ids[rows][doc], runs.strings(at), (at - runs.starts[doc]).astype(np.uint64)))
+            parts.append((ids[rows][doc], runs.strings(at), (at - runs.starts[doc]).astype(np.uint32)))
         if not parts:
             return PACKED.empty_table()
         owner, strings, at = (np.concatenate(column) for column in zip(*parts, strict=True))
         order = np.lexsort((owner, strings))
-        owner, strings, at = owner[order], strings[order], at[order]
-        again = owner > _group_least(_firsts(strings), owner)
-        places = (strings[~again] % np.uint64(sorters)).astype(np.int64)
+        known = owner[order] > _group_least(_firsts(strings[order]), owner[order])
+        again, left = np.sort(order[known]), np.sort(order[~known])
         return pa.Table.from_batches([
             _packed(STRING, owner[again] % cutters, owner[again], at[again], strings[again]),
-            _packed(SORT, places, owner[~again], strings[~again], at[~again]),
+            _packed(SORT, (strings[left] % np.uint64(sorters)).astype(np.int64), owner[left], at[left], strings[left]),
         ])
 
     return run
@@ -325,7 +323,8 @@ def _sort_strings(cutters: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         if table.column("state")[0].as_py() == STRING:
             return table
-        docs, strings, at = _unpacked(table, "docs", np.int64), _unpacked(table, "keys"), _unpacked(table, "spans")
+        docs, at = _unpacked(table, "docs", np.int64), _unpacked(table, "keys", np.uint32)
+        strings = _unpacked(table, "spans")
         order = np.lexsort((docs, strings))
         docs, strings, at = docs[order], strings[order], at[order]
         again = docs > _group_least(_firsts(strings), docs)
@@ -373,7 +372,7 @@ def _cut(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             base = (ends - sizes)[rows][runs.doc[named]] - runs.starts[runs.doc[named]]
             np.add.at(change, base + runs.first[named], 1)
             np.add.at(change, base + runs.last[named] + length, -1)
-        of, at = _unpacked(strings_of, "docs", np.int64), _unpacked(strings_of, "keys", np.int64)
+        of, at = _unpacked(strings_of, "docs", np.int64), _unpacked(strings_of, "keys", np.uint32).astype(np.int64)
         row, at = _rows_of_strings(ids, texts, sizes, of, at, _unpacked(strings_of, "spans"), length)
         start = (ends - sizes)[row] + at
         np.add.at(change, start, 1)
