@@ -49,7 +49,7 @@ SAMPLE = 20
 STEP_BYTES = 256 << 10
 GATHER_BYTES = 16 << 20
 SORT_BYTES = 32 << 20
-CUT_BYTES = 16 << 20
+CUT_BYTES = 6 << 20
 MANY_SPANS = 8
 NO_ID = (1 << 63) - 1
 BASE = 0x9E3779B97F4A7C15
