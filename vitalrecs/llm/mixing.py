@@ -181,7 +181,8 @@ def mix(sized: DataFrame, targets: DataFrame, source: str = "source") -> DataFra
     taken = spread.repartition("_source", "shard").mapInArrow(
         _take_blocks, "_source int, _block long, round int, shard int, slot long"
     )
-    return taken.join(parts, ["_source", "_block"]).select(
+    # Both sides grow with the corpus, so neither may be broadcast.
+    return taken.hint("merge").join(parts, ["_source", "_block"]).select(
         "shard", "slot", "round", "_row", "first_word", "n_words"
     )
 
