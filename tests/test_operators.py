@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
@@ -15,7 +16,7 @@ from vitalrecs.operators import cohorts as coh
 from vitalrecs.operators.clustering import kmeans_clusters
 from vitalrecs.operators.counts import conditional_ratio, count_by_key, join_counts
 from vitalrecs.operators.ordering import count_desc_then_key, with_positions
-from vitalrecs.operators.sketches import frequent_values, heavy_hitters
+from vitalrecs.operators.sketches import heavy_hitters
 from vitalrecs.plans import cohort_reports as cr
 from vitalrecs.schema import COLLEGE, EXPORT, RECORD_COLUMNS
 from vitalrecs.sources import headers as hdr
@@ -124,8 +125,14 @@ def test_positions_match_a_sort(spark):
 
 
 def test_six_decimals_rounds_half_up(spark):
-    df = spark.createDataFrame([(1.0 / 128,), (0.5,), (2.0 / 3,)], "x double")
-    assert [r[0] for r in df.select(six_decimals(F.col("x"))).collect()] == ["0.007813", "0.500000", "0.666667"]
+    rng = random.Random(3)
+    pairs = [(1, 128), (3, 640), (7, 640), (1, 2), (2, 3), (0, 5), (5, 5), (1, 10**9)]
+    pairs += [(rng.randint(0, d), d) for d in (rng.randint(1, 100_000) for _ in range(2000))]
+    df = spark.createDataFrame([(i, n / d) for i, (n, d) in enumerate(pairs)], "i int, x double")
+    got = [r[0] for r in df.orderBy("i").select(six_decimals(F.col("x"))).collect()]
+    assert got[:3] == ["0.007813", "0.004687", "0.010937"]
+    exact = [Decimal(n / d).quantize(Decimal("0.000001"), ROUND_HALF_UP) for n, d in pairs]
+    assert got == [f"{value:f}" for value in exact]
 
 
 # ------------------------------------------------------------------ line parsing
@@ -187,28 +194,40 @@ def test_header_repeats(spark):
     clean = hdr.scan_sidecar_header(lines.where("file_name = 'a.csv'"), headers)
     rows = {r["line_no"]: (r["Id"], r["Sex"], r["MannerOfDeath"]) for r in clean.collect()}
     assert rows == {1: ("1", "M", "2"), 2: ("2", "F", None)}
-    with pytest.raises(Exception):
-        hdr.scan_sidecar_header(lines, headers, names=["Id", "Sex"]).collect()
+    with pytest.raises(Exception, match="repeats a name"):
+        hdr.scan_sidecar_header(lines, headers, names=["Id", "Sex"]).select("Sex").collect()
+    with pytest.raises(Exception, match="no header"):
+        hdr.scan_sidecar_header(lines, headers.where("file_name = 'b.csv'"), names=["Id"]).select("Id").collect()
+
+
+def test_ints_end_where_the_field_ends(spark):
+    values = ["6", "-6", "6\r", "6\n", " 6", "6.0", "", "99999999999"]
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(strict_int(F.col("v"))).collect()
+    assert [r[0] for r in got] == [6, -6, None, None, None, None, None, None]
+
+
+def test_quarantine_writes_rejected_lines(spark, tmp_path):
+    from vitalrecs.plans.file_reports import quarantine_malformed_lines
+
+    # Made-up lines: one short, one blank.
+    lines = [("a.csv", 1, "2007,x"), ("a.csv", 2, "\r")]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(
+        str(tmp_path / "college_lines.parquet"))
+    listed = quarantine_malformed_lines(spark, str(tmp_path), str(tmp_path / "out")).orderBy("line_no").collect()
+    assert [tuple(r) for r in listed] == [("a.csv", 1, "short"), ("a.csv", 2, "blank")]
+    written = spark.read.parquet(str(tmp_path / "out")).orderBy("line_no").collect()
+    assert [(r["line"], r["reason"]) for r in written] == [("2007,x", "short"), ("\r", "blank")]
 
 
 # ------------------------------------------------------------------ sketches and clustering
 
-def test_frequent_values_bounds(spark):
+def test_heavy_hitters_bounds(spark):
     rng = random.Random(11)
     # Made-up skewed values: one value holds a third of the rows, thousands are rare.
     values = [0] * 30000 + [rng.randint(1, 20) for _ in range(30000)] + [rng.randint(21, 9000) for _ in range(30000)]
     values += [None] * 500
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(6)
-    capacity = 200
-    est = {r["value"]: r["n"] for r in frequent_values(df, "v", capacity).collect()}
     exact = pd.Series(values, dtype="float").fillna(-1).value_counts().to_dict()
-    slack = len(values) / (capacity + 1)
-    for value, n in est.items():
-        key = -1 if value is None else value
-        assert n <= exact[key] and n >= exact[key] - slack
-    for key, n in exact.items():
-        if n > slack:
-            assert (None if key == -1 else int(key)) in est
     hits = {r["value"]: r["fraction"] for r in heavy_hitters(df, "v").collect()}
     total = len(values)
     for key, n in exact.items():

@@ -78,20 +78,6 @@ def test_stream_ingest_survives_restart(spark, odd_dir):
     table = jobs.stream_ingest_records(spark, src, out, files_per_batch=2)
     assert _sorted(table) == _sorted(records.dropDuplicates())
     assert table.count() == table.select("record_id").distinct().count()
-    plain = jobs.stream_ingest_records(spark, src, tempfile.mkdtemp(prefix="plain-") + "/out", pre_dedupe=False)
-    assert _sorted(plain) == _sorted(table)
-
-
-def test_task_level_first_copies():
-    import pyarrow as pa
-
-    # Made-up ids: repeats inside a batch, across batches, a NULL id and an id 0.
-    batches = [
-        pa.record_batch({"record_id": pa.array([5, 5, 7, None, 9], pa.int64())}),
-        pa.record_batch({"record_id": pa.array([7, 0, 8, 5, 8, None, 0], pa.int64())}),
-    ]
-    kept = [b.column(0).to_pylist() for b in jobs._first_copies("record_id")(iter(batches))]
-    assert kept == [[5, 7, None, 9], [0, 8, None]]
 
 
 def test_stream_counts_survive_restart(spark, odd_dir):
@@ -136,22 +122,16 @@ def test_stream_cohort_cause_ranking_matches_batch(spark, odd_dir):
     assert_same(got.collect(), cr.cause_ranking_by_cohort(spark, odd_dir).collect(), got.columns)
 
 
-def test_compacted_totals_stay_exact(spark, odd_dir):
+def test_counts_go_on_with_later_arrivals(spark, odd_dir):
     records = death_records(spark, odd_dir)
-    years = sorted(r[0] for r in records.select(F.year("loaded_at")).distinct().collect())
     src = tempfile.mkdtemp(prefix="arrivals-") + "/src"
-    out = tempfile.mkdtemp(prefix="stream-compact-") + "/out"
+    out = tempfile.mkdtemp(prefix="stream-later-") + "/out"
     want = count_by_key(records.where(F.col("manner") == "3"), "month_of_death")
-    half = len(years) // 2
-    for y in years[:half]:
-        records.where(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(src)
-    first = jobs.stream_count_by_month(spark, src, out, compact_after=2)
-    assert spark.read.parquet(f"{out}/_compactions").count() == 1
-    for y in years[half:]:
-        records.where(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(src)
-    got = jobs.stream_count_by_month(spark, src, out, compact_after=2)
-    assert spark.read.parquet(f"{out}/_compactions").count() == 2
-    assert_same(got.collect(), want.collect(), got.columns)
-    again = jobs.stream_count_by_month(spark, src, out, compact_after=2)
-    assert_same(again.collect(), want.collect(), again.columns)
+    early = F.year("loaded_at") < 2010
+    records.where(early).write.mode("append").parquet(src)
+    first = jobs.stream_count_by_month(spark, src, out, files_per_batch=50)
     assert first.count() > 0
+    records.where(~early).write.mode("append").parquet(src)
+    for _ in range(2):  # the second run finds nothing new
+        got = jobs.stream_count_by_month(spark, src, out, files_per_batch=50)
+        assert_same(got.collect(), want.collect(), got.columns)

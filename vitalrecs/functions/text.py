@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_PATTERN = r"^-?[0-9]+$"
+_INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def strip_one_cr(line: Column) -> Column:

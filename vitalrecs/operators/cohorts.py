@@ -230,11 +230,8 @@ def _by_band_bits(rows: DataFrame, bands: BandSet) -> DataFrame:
     unless its 1989 code lies in both levels, so this rarely adds rows; it
     lets the cohort join hash on (sex, race bit, education bit).
     """
-    with_race = rows.withColumn("_race_bit", F.explode(_set_bits("_race_mask", len(bands.race))))
-    with_race = with_race.where(F.col("_race_bit").isNotNull())
-    with_edu = with_race.withColumn("_edu_bit", F.explode(_set_bits("_edu_mask", len(bands.education))))
-    return with_edu.where(F.col("_edu_bit").isNotNull())
-
+    with_race = rows.withColumn("_race_bit", F.explode(F.array_compact(_set_bits("_race_mask", len(bands.race)))))
+    return with_race.withColumn("_edu_bit", F.explode(F.array_compact(_set_bits("_edu_mask", len(bands.education)))))
 
 def join_members(
     profiles: DataFrame,
@@ -298,28 +295,29 @@ def tag_cohorts(
     return joined.select(*keep, "cohort_id")
 
 
-def cohort_totals(
-    records: DataFrame,
-    cohorts: DataFrame,
-    keys: tuple[str, ...] = (),
-    flags: dict[str, Column] | None = None,
+def member_profiles(
+    records: DataFrame, keys: tuple[str, ...] = (), flags: dict[str, Column] | None = None,
     bands: BandSet = STANDARD_BANDS,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Per cohort and report keys: member rows (``n_total``) and member rows meeting each flag.
+    """Row counts by (sex, band masks, keys): all that cohort totals need to know of the records.
 
-    Records are first aggregated by (sex, band masks, keys) -- map-side
-    partial aggregation bounds what each task shuffles -- and only those
-    profiles are joined with the cohorts. Cohorts without members give no row.
+    The number of profiles is bounded by the band combinations and keys.
+    ``records`` may be a stream.
     """
     flags = flags or {}
     extra = [F.col(k) for k in keys] + [F.coalesce(v, F.lit(False)).alias(n) for n, v in flags.items()]
     reduced = _possible_members(records, bands, extra)
-    profile_keys = ["sex", "_age_mask", "_race_mask", "_edu_mask", *keys]
-    profiles = reduced.groupBy(*profile_keys).agg(
+    return reduced.groupBy("sex", "_age_mask", "_race_mask", "_edu_mask", *keys).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(n)).alias(f"_{n}") for n in flags],
     )
+
+
+def profile_totals(
+    profiles: DataFrame, cohorts: DataFrame, keys: tuple[str, ...] = (), flags: tuple[str, ...] = (),
+    bands: BandSet = STANDARD_BANDS, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Cohort totals from the profiles of :func:`member_profiles`."""
     joined = join_members(profiles, cohorts, max_broadcast_rows, bands)
     return joined.groupBy("cohort_id", "label", *keys).agg(
         F.sum("_n").alias("n_total"),
@@ -327,6 +325,24 @@ def cohort_totals(
     )
 
 
+def cohort_totals(
+    records: DataFrame,
+    cohorts: DataFrame,
+    keys: tuple[str, ...] = (),
+    flags: dict[str, Column] | None = None,
+    bands: BandSet = STANDARD_BANDS,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Per cohort and report keys: member rows (``n_total``) and member rows meeting each flag.
+
+    Records are first aggregated by (sex, band masks, keys) -- map-side
+    partial aggregation bounds what each task shuffles -- and only those
+    profiles are joined with the cohorts. Cohorts without members give no row.
+    """
+    profiles = member_profiles(records, keys, flags, bands)
+    return profile_totals(profiles, cohorts, keys, tuple(flags or ()), bands, max_broadcast_rows)
+
+
 def with_all_cohorts(totals: DataFrame, cohorts: DataFrame, count_columns: tuple[str, ...]) -> DataFrame:
     """Add the cohorts missing from ``totals`` with zero counts.
 

@@ -1,75 +1,30 @@
-"""Frequent-item summaries for approximate rankings.
-
-Each task keeps a Misra-Gries summary of at most ``capacity`` counters over
-its rows: counts are added batch by batch (vectorised with pandas), and when
-more than ``capacity`` values are tracked, every counter drops by the
-``capacity + 1``-th largest count and counters at zero or below are
-discarded. A summary under-counts any value by at most
-``rows / (capacity + 1)`` and never over-counts. Summaries of different tasks
-merge by adding counters, which Spark does with an ordinary aggregate, so the
-merged estimate of a value lies within ``total_rows / (capacity + 1)`` below
-its exact count. Memory per task is bounded by ``capacity`` whatever the
-number of distinct values.
-"""
+"""Frequent values with estimated shares, from one bounded summary."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NULL_KEY = -(2**40)
-_SCHEMA = "kind string, value long, n long"
-
-
-def capacity_for(min_share: float, relative_error: float) -> int:
-    """Counters needed so a value with share >= ``min_share`` is estimated within ``relative_error``."""
-    return math.ceil(1.0 / (min_share * relative_error))
-
-
-def _summarize(column: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            values = pdf[column].fillna(_NULL_KEY).astype("int64")
-            rows += len(values)
-            acc = acc.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(acc) > capacity:
-                cut = acc.nlargest(capacity + 1).iloc[-1]
-                acc = acc - cut
-                acc = acc[acc > 0]
-        items = pd.DataFrame({"kind": "item", "value": acc.index.astype("int64"), "n": acc.values.astype("int64")})
-        total = pd.DataFrame({"kind": ["rows"], "value": [0], "n": [rows]})
-        yield pd.concat([items, total], ignore_index=True)
-
-    return run
-
-
-def frequent_values(df: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Merged summary: per tracked value its lower-bound count ``n``, and the exact row total ``rows``."""
-    summaries = df.select(column).mapInPandas(_summarize(column, capacity), _SCHEMA)
-    merged = summaries.groupBy("kind", "value").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("kind") == "rows").select(F.sum("n")).scalar()
-    items = merged.where(F.col("kind") == "item")
-    value = F.when(F.col("value") == _NULL_KEY, F.lit(None)).otherwise(F.col("value"))
-    return items.select(value.alias("value"), "n", total.alias("rows"))
+# Stands for NULL, which the summary would leave out.
+_NULL_CODE = -(2**31)
 
 
 def heavy_hitters(
-    df: DataFrame, column: str, min_share: float = 0.01, floor_share: float = 0.008, relative_error: float = 0.02
+    df: DataFrame, column: str, min_share: float = 0.01, floor_share: float = 0.008, tracked: int = 20_000
 ) -> DataFrame:
-    """Values whose share may reach ``min_share``, with estimated shares.
+    """The values of an int column that hold at least about ``min_share`` of the rows.
 
-    Every value with exact share >= ``min_share`` is returned and none below
-    ``floor_share``; each reported share is within ``relative_error``
-    (relative) of the exact one.
+    Every value with an exact share of ``min_share`` or more is returned and
+    none below ``floor_share``. The summary keeps ``tracked`` counters and
+    merges like any aggregate, so memory and shuffle stay bounded however many
+    distinct values there are. Estimates are exact while there are fewer
+    values than counters; else they are off by a few ``1 / tracked`` of all rows.
     """
-    capacity = capacity_for(floor_share, relative_error)
-    summary = frequent_values(df, column, capacity)
-    cut = (min_share + floor_share) / 2.0
-    est = F.col("n").cast("double") / F.col("rows")
-    return summary.where(est >= cut).select(F.col("value"), est.alias("fraction"))
+    most = int(1 / floor_share) + 1
+    code = F.coalesce(F.col(column).cast("int"), F.lit(_NULL_CODE))
+    summary = df.agg(
+        F.call_function("approx_top_k", code, F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("rows")
+    )
+    share = F.col("hit.count").cast("double") / F.col("rows")
+    hits = summary.select("rows", F.explode("top").alias("hit")).where(share >= (min_share + floor_share) / 2)
+    return hits.select(F.nullif(F.col("hit.item"), F.lit(_NULL_CODE)).alias("value"), share.alias("fraction"))

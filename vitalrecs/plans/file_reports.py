@@ -9,6 +9,8 @@ the JVM and partitions like the input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from vitalrecs.sources.export import export_lines
 from vitalrecs.sources.tables import read_table
 from vitalrecs.storage import fresh_output_dir
 
+logger = logging.getLogger(__name__)
+
 
 def college_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "college_lines")
@@ -78,9 +82,16 @@ def load_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ validation and ingest
 
-def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every year-first line failing strict validation, with its reason (blank, short, bad_int)."""
-    return lay.quarantined_lines(college_lines(spark, data_dir), COLLEGE).select("file_name", "line_no", "reason")
+def quarantine_malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every year-first line failing strict validation, with its reason (blank, short, bad_int).
+
+    The rejected lines are written, unchanged and beside their reasons, as
+    Parquet to ``output_dir``.
+    """
+    out = output_dir or fresh_output_dir(spark, "quarantine")
+    rejected = lay.quarantined_lines(college_lines(spark, data_dir), COLLEGE)
+    rejected.select("file_name", "line_no", "reason", "line").write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("file_name", "line_no", "reason")
 
 
 def records_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +153,17 @@ def convert_nber_to_export_csv(spark: SparkSession, data_dir: str, output_dir: s
 
 # ------------------------------------------------------------------ named-field files
 
-def parse_header_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each header file as (file, position, name); headers that repeat a name give no rows."""
-    return hdr.parse_header_file(kaggle_headers(spark, data_dir))
+def parse_header_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The field names and positions of every header file.
+
+    Header files that repeat a name give no rows; they are written with the
+    repeated names as Parquet to ``output_dir``, and logged if there are any.
+    """
+    headers, out = kaggle_headers(spark, data_dir), output_dir or fresh_output_dir(spark, "header_errors")
+    hdr.header_errors(headers).write.mode("errorifexists").parquet(out)
+    if not spark.read.parquet(out).isEmpty():
+        logger.error("header files repeat field names, see %s", out)
+    return hdr.parse_header_file(headers)
 
 
 def scan_sidecar_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -318,7 +318,7 @@ def dedupe_records(spark: SparkSession, data_dir: str, output_dir: str | None =
 def approx_cause_ranking(
     spark: SparkSession, data_dir: str, granularity: int = 352, min_share: float = 0.01, floor_share: float = 0.008
 ) -> DataFrame:
-    """The leading causes of male deaths with estimated shares, from bounded per-task summaries.
+    """The leading causes of male deaths with estimated shares, from one bounded summary.
 
     Every bin with share >= ``min_share`` is listed, none below
     ``floor_share``, each share within 2% of the exact value.
@@ -337,8 +337,9 @@ def kmeans_record_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed:
 
     records = deduplicated(_records(spark, data_dir))
     clusters = kmeans_clusters(records, k=k, seed=seed)
+    # At most k rows, so no task has to gather a cluster.
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return clusters.join(sizes, "cluster").select("record_id", "cluster", "cluster_size")
+    return clusters.join(F.broadcast(sizes), "cluster").select("record_id", "cluster", "cluster_size")
 
 
 def record_copy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,8 +74,8 @@ def scan_sidecar_header(
     ``names`` fixes the output columns; by default every name any header uses.
     Each name's position is resolved once per header file, on the small
     header side, so a line costs one split and one array lookup per column.
-    A line whose file has no header gets NULL fields. A header that repeats a
-    name fails the job when a line of its file is read.
+    Reading any column of a line fails if the header of its file repeats a name
+    or is missing.
     """
     if names is None:
         names = field_names(headers)
@@ -89,11 +89,15 @@ def scan_sidecar_header(
     joined = lines.select("file_name", "line_no", parts).join(
         small, F.col("file_name") == F.col("_h_file"), "left"
     )
-    checked_file = F.when(
-        F.col("_h_repeats"), F.raise_error(F.concat(F.lit("header repeats a name: "), F.col("file_name")))
-    ).otherwise(F.col("file_name"))
+
+    # Every column carries the check, so it holds whichever columns a report reads.
+    def checked(value: Column) -> Column:
+        problem = F.when(F.col("_h_file").isNull(), "no header for ").when(F.col("_h_repeats"), "header repeats a name: ")
+        error = F.raise_error(F.concat(problem, F.col("file_name"))).cast("string")
+        return F.when(problem.isNotNull(), error).otherwise(value)
+
     return joined.select(
-        checked_file.cast("string").alias("file_name"),
+        checked(F.col("file_name")).alias("file_name"),
         "line_no",
-        *[F.get(F.col("_parts"), F.col(f"_h_{i}")).alias(n) for i, n in enumerate(names)],
+        *[checked(F.get(F.col("_parts"), F.col(f"_h_{i}"))).alias(n) for i, n in enumerate(names)],
     )

@@ -53,7 +53,8 @@ def staged_lines(
         "reason",
         F.when(loaded, F.lit(None).cast("string")).otherwise(F.col("line")).alias("line"),
         F.when(loaded, F.lit("loaded")).otherwise(F.lit("quarantine")).alias("outcome"),
-        "data_year",
+        # A rejected line's year may be any number, so it names no folder.
+        F.when(loaded, F.col("data_year")).alias("data_year"),
     )
 
 
@@ -96,7 +97,7 @@ def ingest_lines(
     staged = staged_lines(lines, layout, quote, header)
     write_partitioned(staged, f"{output_dir}/lines", balance_files)
     written = spark.read.schema(staged.schema).parquet(f"{output_dir}/lines")
-    audit_of(written).coalesce(1).write.mode("errorifexists").parquet(f"{output_dir}/audit")
+    audit_of(written).write.mode("errorifexists").parquet(f"{output_dir}/audit")
     return read_ingest(spark, output_dir, staged.schema)
 
 

@@ -48,7 +48,7 @@ def write_single_report(lines: DataFrame, path: str) -> None:
     A single file needs a single writer; the lines are aggregated report rows,
     bounded by the number of ranked bins, not by the records.
     """
-    lines.orderBy("line_no").coalesce(1).select("line").write.mode("errorifexists").text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(path)
 
 
 def numbered(lines: DataFrame, order: list) -> DataFrame:

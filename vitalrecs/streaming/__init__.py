@@ -1,10 +1,9 @@
 """Incremental reports and ingest over records that arrive as files."""
 
 from vitalrecs.streaming.jobs import (
-    BatchCommitter,
-    StopAfterCommit,
-    committed,
+    StopAfterBatch,
     record_stream,
+    running_counts,
     stream_cause_ranking,
     stream_cohort_cause_ranking,
     stream_cohort_probability,
@@ -13,10 +12,9 @@ from vitalrecs.streaming.jobs import (
 )
 
 __all__ = [
-    "BatchCommitter",
-    "StopAfterCommit",
-    "committed",
+    "StopAfterBatch",
     "record_stream",
+    "running_counts",
     "stream_cause_ranking",
     "stream_cohort_cause_ranking",
     "stream_cohort_probability",

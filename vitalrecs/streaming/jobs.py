@@ -2,32 +2,24 @@
 
 Records land as Parquet files in a source folder; a Structured Streaming file
 source picks them up in arrival order, a bounded number of files per
-micro-batch. Progress is kept in the query's checkpoint folder, so a stopped
-job restarts after its last completed batch.
-
-Each micro-batch is handled in ``foreachBatch``:
-
-1. if the commit log already lists the batch id, the batch was fully written
-   before a stop and is skipped -- a restart never counts it twice;
-2. otherwise the batch's output is written under a fresh attempt folder;
-3. then one row (batch id, attempt) is appended to the commit log.
-
-Readers take only committed attempts, so an attempt cut short by a stop is
-never read and nothing needs deleting. Aggregating reports write the batch's
-partial counts (bounded by the report's keys, not by the records); the
-running result is the sum of the committed partials, so there is no
-lateness cut-off and a row that arrives years after its data year still
-counts. Old partials are folded into append-only snapshots
-(:func:`running_totals`), so reads stay small however long a stream runs.
-
-The record table instead uses the built-in pieces: streaming deduplication
-on ``record_id`` with its state store, and the exactly-once Parquet file sink.
+micro-batch, and the query's checkpoint makes a stopped job resume where it
+left off.
+
+Running counts are streaming aggregates in complete mode: Spark's state store
+holds one row for each key, and every micro-batch appends the small table of
+current counts to the output folder. A batch that is run again after a stop
+starts from the same state, so it writes the same counts once more and readers
+take one copy of the newest batch. There is no lateness cut-off: a row that
+arrives years after its data year still counts. Cohort reports keep counts by
+membership profile and join the cohorts to the final counts only.
+
+The record table uses streaming deduplication on ``record_id`` and the
+exactly-once Parquet file sink.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,129 +30,10 @@ from vitalrecs.operators import cohorts as coh
 from vitalrecs.operators.counts import fraction, share_of_total
 from vitalrecs.operators.ordering import count_desc_then_key, with_positions
 from vitalrecs.schema import DEATH_RECORD_COLUMNS
-from vitalrecs.storage import broadcast_if_small
-
-_COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-)
-
-
-class StopAfterCommit(RuntimeError):
-    """Raised on purpose to stop a job right after a batch commits (for restart drills)."""
-
-
-def _read_commits(spark: SparkSession, output_dir: str) -> DataFrame:
-    path = f"{output_dir}/_commits"
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(path)
-    except Exception as err:  # no batch has committed yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], _COMMIT_SCHEMA)
-        raise
-
-
-def committed(
-    spark: SparkSession, output_dir: str, schema: T.StructType, after: int = -1, through: int | None = None
-) -> DataFrame:
-    """The rows of every committed batch attempt with ``after < batch_id <= through``, as written."""
-    commits = _read_commits(spark, output_dir).where(F.col("batch_id") > after)
-    if through is not None:
-        commits = commits.where(F.col("batch_id") <= through)
-    full = T.StructType(list(schema.fields) + list(_COMMIT_SCHEMA.fields))
-    if commits.limit(1).count() == 0:
-        return spark.createDataFrame([], schema)
-    data = f"{output_dir}/data"
-    rows = spark.read.schema(full).option("basePath", data).parquet(data).where(F.col("batch_id") > after)
-    keys, _ = broadcast_if_small(commits)
-    return rows.join(keys, ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
-
-
-_COMPACTION_SCHEMA = T.StructType(
-    [T.StructField("through", T.LongType()), T.StructField("attempt", T.StringType())]
-)
-
-
-def _read_compactions(spark: SparkSession, output_dir: str) -> DataFrame:
-    path = f"{output_dir}/_compactions"
-    try:
-        return spark.read.schema(_COMPACTION_SCHEMA).parquet(path)
-    except Exception as err:  # nothing has been compacted yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], _COMPACTION_SCHEMA)
-        raise
 
 
-def running_totals(
-    spark: SparkSession,
-    output_dir: str,
-    schema: T.StructType,
-    keys: list[str],
-    sums: list[str],
-    compact_after: int = 64,
-) -> DataFrame:
-    """The committed partial counts summed by ``keys``, compacting old batches as they pile up.
-
-    The totals are the latest compacted snapshot plus the partials of the
-    batches committed after it. When at least ``compact_after`` such batches
-    exist, the sum is written as a new snapshot under a fresh attempt folder
-    and logged; later reads start from it, so a read touches a bounded number
-    of small files however long the stream has run. Snapshots are only ever
-    added, never rewritten.
-    """
-    latest = _read_compactions(spark, output_dir).orderBy(F.col("through").desc(), "attempt").first()
-    through = -1 if latest is None else int(latest["through"])
-    newest = _read_commits(spark, output_dir).agg(F.max("batch_id")).first()[0]
-    newest = through if newest is None else int(newest)
-    fresh = committed(spark, output_dir, schema, after=through, through=newest)
-    if latest is None:
-        base = spark.createDataFrame([], schema)
-    else:
-        base = spark.read.schema(schema).parquet(f"{output_dir}/compacted/through={through}/attempt={latest['attempt']}")
-    summed = base.unionByName(fresh).groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
-    if newest - through >= compact_after:
-        attempt = uuid.uuid4().hex[:12]
-        path = f"{output_dir}/compacted/through={newest}/attempt={attempt}"
-        summed.coalesce(1).write.mode("errorifexists").parquet(path)
-        entry = spark.createDataFrame([(newest, attempt)], _COMPACTION_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{output_dir}/_compactions")
-        return spark.read.schema(summed.schema).parquet(path)
-    return summed
-
-
-class BatchCommitter:
-    """``foreachBatch`` handler: skip committed batches, write, then log the commit."""
-
-    def __init__(
-        self,
-        output_dir: str,
-        process: Callable[[DataFrame], DataFrame],
-        stop_after_batches: int | None = None,
-    ):
-        self.output_dir = output_dir
-        self.process = process
-        self.stop_after_batches = stop_after_batches
-        self.handled = 0
-        self.done: set[int] | None = None
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.done is None:
-            # Batch ids committed before this run; the log only grows through this handler afterwards.
-            ids = _read_commits(spark, self.output_dir).select("batch_id").collect()
-            self.done = {int(r["batch_id"]) for r in ids}
-        if int(batch_id) in self.done:
-            return
-        attempt = uuid.uuid4().hex[:12]
-        out = self.process(batch)
-        out.write.mode("errorifexists").parquet(
-            f"{self.output_dir}/data/batch_id={batch_id}/attempt={attempt}"
-        )
-        entry = spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.output_dir}/_commits")
-        self.done.add(int(batch_id))
-        self.handled += 1
-        if self.stop_after_batches is not None and self.handled >= self.stop_after_batches:
-            raise StopAfterCommit(f"stopped after batch {batch_id}")
+class StopAfterBatch(RuntimeError):
+    """Raised on purpose to stop a job after a batch wrote its counts (for restart drills)."""
 
 
 def record_stream(
@@ -176,55 +49,8 @@ def record_stream(
     )
 
 
-def run_until_caught_up(
-    stream: DataFrame, handler: BatchCommitter, output_dir: str
-) -> None:
-    """Process every file available now, then stop; progress is checkpointed under ``output_dir``."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", f"{output_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-# ------------------------------------------------------------------ record table
-
-def _first_copies(key: str):
-    """Per task: keep the first row of each key not yet seen by this task (vectorised over Arrow batches).
-
-    Rows with a NULL key are all kept; the stateful step after the shuffle
-    decides them.
-    """
-    import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    def run(batches):
-        seen = np.empty(0, dtype=np.int64)
-        for batch in batches:
-            col = batch.column(batch.schema.get_field_index(key))
-            valid = np.asarray(pc.is_valid(col).to_numpy(zero_copy_only=False), dtype=bool)
-            ids = pc.fill_null(col, 0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-            at = np.nonzero(valid)[0]
-            _, first = np.unique(ids[at], return_index=True)
-            fresh = at[first]
-            fresh = fresh[~np.isin(ids[fresh], seen)]
-            keep = ~valid
-            keep[fresh] = True
-            seen = np.union1d(seen, ids[at])
-            yield batch.filter(pa.array(keep))
-
-    return run
-
-
 def stream_ingest_records(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    files_per_batch: int = 1,
-    pre_dedupe: bool = True,
+    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Append arriving records to a deduplicated record table; return the table.
 
@@ -232,20 +58,12 @@ def stream_ingest_records(
     store (use the RocksDB provider at scale, see
     ``vitalrecs.session.recommended_settings``), so a copy is dropped however
     late it arrives; rows sharing a record id are equal, so keeping the first
-    keeps the record unchanged. The file sink's metadata log commits each
-    micro-batch exactly once, and the checkpoint makes a restarted job resume
-    after the last committed batch. The table is partitioned by data year.
-
-    With ``pre_dedupe`` each task first drops the copies it has already seen,
-    before the shuffle into the state store, so a record delivered very many
-    times reaches its state partition at most once per input task instead of
-    concentrating all its copies there.
+    keeps the record unchanged. The table is partitioned by data year.
     """
     table = f"{output_dir}/table"
     stream = record_stream(spark, source_dir, files_per_batch=files_per_batch)
-    source = stream.mapInArrow(_first_copies("record_id"), stream.schema) if pre_dedupe else stream
     query = (
-        source.dropDuplicates(["record_id"])
+        stream.dropDuplicates(["record_id"])
         .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", f"{output_dir}/_checkpoint")
@@ -258,122 +76,89 @@ def stream_ingest_records(
     return spark.read.schema(stream.schema).parquet(table).select(*DEATH_RECORD_COLUMNS)
 
 
-# ------------------------------------------------------------------ running aggregates
-
-_MONTH_PARTIAL = T.StructType(
-    [T.StructField("month_of_death", T.IntegerType()), T.StructField("n", T.LongType())]
-)
-_CAUSE_PARTIAL = T.StructType(
-    [T.StructField("cause_bin", T.IntegerType()), T.StructField("n", T.LongType())]
-)
-_COHORT_CAUSE_PARTIAL = T.StructType(
-    [
-        T.StructField("cohort_id", T.LongType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("cause_bin", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-_COHORT_PARTIAL = T.StructType(
-    [
-        T.StructField("cohort_id", T.LongType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("n_total", T.LongType()),
-        T.StructField("n_match", T.LongType()),
-    ]
-)
-
+def running_counts(
+    counts: DataFrame, output_dir: str, stop_after_batches: int | None = None
+) -> DataFrame:
+    """Bring a streaming aggregate up to date with all files available now; return its counts.
 
-def _run_partials(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    partial: Callable[[DataFrame], DataFrame],
-    files_per_batch: int,
-    stop_after_batches: int | None,
-) -> None:
-    stream = record_stream(spark, source_dir, files_per_batch=files_per_batch)
-    run_until_caught_up(stream, BatchCommitter(output_dir, partial, stop_after_batches), output_dir)
+    ``stop_after_batches`` ends the run early with :class:`StopAfterBatch`.
+    """
+    spark, results, handled = counts.sparkSession, f"{output_dir}/counts", []
 
+    def write(current: DataFrame, batch_id: int) -> None:
+        tagged = current.withColumns({"_batch": F.lit(int(batch_id)), "_attempt": F.lit(uuid.uuid4().hex)})
+        tagged.write.mode("append").parquet(results)
+        handled.append(batch_id)
+        if len(handled) == stop_after_batches:
+            raise StopAfterBatch(f"stopped after batch {batch_id}")
 
-def month_counts(records: DataFrame, manner: str = "3") -> DataFrame:
-    return records.where(equals_text("manner", manner)).groupBy("month_of_death").agg(
-        F.count(F.lit(1)).alias("n")
+    query = (
+        counts.writeStream.foreachBatch(write)
+        .outputMode("complete")
+        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    schema = T.StructType([*counts.schema.fields, T.StructField("_batch", T.IntegerType()),
+                           T.StructField("_attempt", T.StringType())])
+    written = spark.read.schema(schema).parquet(results)
+    newest = written.select(F.max(F.struct("_batch", "_attempt")).alias("newest")).first()["newest"]
+    if newest is None:  # no row has met the report's condition yet
+        return written.select(*counts.columns)
+    return written.where((F.col("_batch") == newest[0]) & (F.col("_attempt") == newest[1])).select(*counts.columns)
 
 
 def stream_count_by_month(
     spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1,
-    stop_after_batches: int | None = None, compact_after: int = 64,
+    stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Running counts of exact-manner-3 deaths per month of death."""
-    _run_partials(spark, source_dir, output_dir, month_counts, files_per_batch, stop_after_batches)
-    return running_totals(spark, output_dir, _MONTH_PARTIAL, ["month_of_death"], ["n"], compact_after)
-
-
-def male_cause_counts(records: DataFrame, granularity: int = 113) -> DataFrame:
-    return records.where(equals_text("sex", "M")).groupBy(
-        F.col(f"cause_bin_{granularity}").alias("cause_bin")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    records = record_stream(spark, source_dir, files_per_batch=files_per_batch)
+    counts = records.where(equals_text("manner", "3")).groupBy("month_of_death").agg(F.count(F.lit(1)).alias("n"))
+    return running_counts(counts, output_dir, stop_after_batches)
 
 
 def stream_cause_ranking(
-    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1,
-    stop_after_batches: int | None = None, compact_after: int = 64,
+    spark: SparkSession, source_dir: str, output_dir: str, granularity: int = 113, files_per_batch: int = 1,
+    stop_after_batches: int | None = None,
 ) -> DataFrame:
-    """Running ranking of male deaths by 113-bin cause, with shares of all male rows so far."""
-    _run_partials(spark, source_dir, output_dir, male_cause_counts, files_per_batch, stop_after_batches)
-    counts = running_totals(spark, output_dir, _CAUSE_PARTIAL, ["cause_bin"], ["n"], compact_after)
-    return with_positions(share_of_total(counts, ()), count_desc_then_key("n", "cause_bin"))
+    """Running ranking of male deaths by cause, with shares of all male rows so far."""
+    records = record_stream(spark, source_dir, files_per_batch=files_per_batch)
+    counts = records.where(equals_text("sex", "M")).groupBy(
+        F.col(f"cause_bin_{granularity}").alias("cause_bin")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    shared = share_of_total(running_counts(counts, output_dir, stop_after_batches), ())
+    return with_positions(shared, count_desc_then_key("n", "cause_bin"))
 
 
 def stream_cohort_probability(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    cohorts: DataFrame,
-    event: Column | None = None,
-    files_per_batch: int = 1,
-    stop_after_batches: int | None = None,
-    compact_after: int = 64,
+    spark: SparkSession, source_dir: str, output_dir: str, cohorts: DataFrame, event: Column | None = None,
+    files_per_batch: int = 1, stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Running per-cohort shares of members meeting ``event`` (default: manner contains 3)."""
     event = event if event is not None else contains_text("manner", "3")
-
-    def partial(batch: DataFrame) -> DataFrame:
-        totals = coh.cohort_totals(batch, cohorts, flags={"n_match": event})
-        return totals.select("cohort_id", "label", "n_total", "n_match")
-
-    _run_partials(spark, source_dir, output_dir, partial, files_per_batch, stop_after_batches)
-    sums = running_totals(
-        spark, output_dir, _COHORT_PARTIAL, ["cohort_id", "label"], ["n_total", "n_match"], compact_after
+    records = record_stream(spark, source_dir, files_per_batch=files_per_batch)
+    profiles = running_counts(
+        coh.member_profiles(records, flags={"n_match": event}), output_dir, stop_after_batches
     )
-    full = coh.with_all_cohorts(sums, cohorts, ("n_match", "n_total"))
+    totals = coh.profile_totals(profiles, cohorts, flags=("n_match",))
+    full = coh.with_all_cohorts(totals, cohorts, ("n_match", "n_total"))
     return full.select(
         "cohort_id", "label", "n_match", "n_total", fraction(F.col("n_match"), F.col("n_total")).alias("fraction")
     )
 
 
 def stream_cohort_cause_ranking(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    cohorts: DataFrame,
-    granularity: int = 39,
-    files_per_batch: int = 1,
-    stop_after_batches: int | None = None,
-    compact_after: int = 64,
+    spark: SparkSession, source_dir: str, output_dir: str, cohorts: DataFrame, granularity: int = 39,
+    files_per_batch: int = 1, stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Running per-cohort cause ranking: each bin's member count, share of the cohort and rank."""
     bin_name = f"cause_bin_{granularity}"
-
-    def partial(batch: DataFrame) -> DataFrame:
-        totals = coh.cohort_totals(batch, cohorts, keys=(bin_name,))
-        return totals.select("cohort_id", "label", F.col(bin_name).alias("cause_bin"), F.col("n_total").alias("n"))
-
-    _run_partials(spark, source_dir, output_dir, partial, files_per_batch, stop_after_batches)
-    counts = running_totals(
-        spark, output_dir, _COHORT_CAUSE_PARTIAL, ["cohort_id", "label", "cause_bin"], ["n"], compact_after
+    records = record_stream(spark, source_dir, files_per_batch=files_per_batch)
+    profiles = running_counts(coh.member_profiles(records, keys=(bin_name,)), output_dir, stop_after_batches)
+    counts = coh.profile_totals(profiles, cohorts, keys=(bin_name,)).select(
+        "cohort_id", "label", F.col(bin_name).alias("cause_bin"), F.col("n_total").alias("n")
     )
     shared = share_of_total(counts, "cohort_id")
     ranked = with_positions(shared, count_desc_then_key("n", "cause_bin"), within=("cohort_id",))
