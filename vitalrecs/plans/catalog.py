@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalrecs.plans import cohort_reports as cr
+from vitalrecs.plans import comparison_reports as cmp
 from vitalrecs.plans import exports as ex
+from vitalrecs.plans import field_reports as nf
 from vitalrecs.plans import file_reports as fr
 from vitalrecs.plans import record_reports as rr
 
@@ -58,6 +60,12 @@ REPORTS: dict[str, Report] = {
     "cause_ranking_by_cohort_per_year": cr.cause_ranking_by_cohort_per_year,
     "cohort_overlap_matrix": cr.cohort_overlap_matrix,
     "cohort_match_multiplicity": cr.cohort_match_multiplicity,
+    # groups compared
+    "manner_risk_model": cmp.manner_risk_model,
+    "high_share_cohort_search": cmp.high_share_cohort_search,
+    "excess_deaths_by_cause": cmp.excess_deaths_by_cause,
+    "age_adjusted_cohort_probability": cmp.age_adjusted_cohort_probability,
+    "cohort_cause_similarity": cmp.cohort_cause_similarity,
     # raw line files
     "load_college_layout": fr.load_college_layout,
     "load_kaggle_layout": fr.load_kaggle_layout,
@@ -75,6 +83,7 @@ REPORTS: dict[str, Report] = {
     "suicide_by_sex_education_report": fr.suicide_by_sex_education_report,
     "divorced_male_suicide_age_report": fr.divorced_male_suicide_age_report,
     "cohort_probability_report": fr.cohort_probability_report,
+    "named_field_report_batch": nf.named_field_report_batch,
     "calendar_counts_report": fr.calendar_counts_report,
     "yearly_cause_report_files": fr.yearly_cause_report_files,
     "cohort_cause_report_file": fr.cohort_cause_report_file,

@@ -546,6 +546,84 @@ lines AS (
                                                 {_six('fraction')}) FROM ranked)
 SELECT {_rank('k1, k2')} AS line_no, line FROM lines"""
 
+# ------------------------------------------------------------------ groups compared
+
+_DEATHS = "deaths AS (SELECT DISTINCT ON (record_id) * FROM death_records)"
+_DEMOGRAPHICS = "sex, marital_status, race, age_bin_27, edu_2003"
+
+HIGH_SHARE_COHORT_SEARCH_SQL = f"""
+WITH {_DEATHS},
+flagged AS (SELECT *, coalesce(contains(manner, '2'), FALSE) AS hit FROM deaths),
+overall AS (SELECT count(*) AS n, count(*) FILTER (WHERE hit) AS m FROM flagged),
+cohorts AS (
+  SELECT {_DEMOGRAPHICS}, count(*) FILTER (WHERE hit) AS n_match, count(*) AS n_total,
+         grouping({_DEMOGRAPHICS}) AS free,
+         CAST(sex IS NULL AS INT) * 16 + CAST(marital_status IS NULL AS INT) * 8 + CAST(race IS NULL AS INT) * 4
+           + CAST(age_bin_27 IS NULL AS INT) * 2 + CAST(edu_2003 IS NULL AS INT) AS nulls
+  FROM flagged GROUP BY CUBE ({_DEMOGRAPHICS}))
+SELECT {_DEMOGRAPHICS}, n_match, n_total, n_match::DOUBLE / n_total AS fraction,
+       (n_match::DOUBLE / n_total) / (m::DOUBLE / n) AS lift
+FROM cohorts, overall
+WHERE free = nulls AND free < 31 AND n_total * 100 >= n AND n_match::HUGEINT * n > n_total::HUGEINT * m"""
+
+EXCESS_DEATHS_BY_CAUSE_SQL = f"""
+WITH {_DEATHS},
+dated AS (SELECT * FROM deaths WHERE month_of_death BETWEEN 1 AND 12 AND cause_bin_39 IS NOT NULL),
+years AS (SELECT CAST(unnest(range(min(data_year), max(data_year) + 1)) AS INT) AS data_year FROM death_records),
+counts AS (
+  SELECT y.data_year, CAST(m.month AS INT) AS month_of_death, c.cause_bin,
+         (SELECT count(*) FROM dated d WHERE d.data_year = y.data_year AND d.month_of_death = m.month
+            AND d.cause_bin_39 = c.cause_bin) AS n
+  FROM years y, range(1, 13) m(month), (SELECT DISTINCT cause_bin_39 AS cause_bin FROM dated) c)
+SELECT a.data_year, a.month_of_death, a.cause_bin, a.n, avg(b.n) AS expected, a.n - avg(b.n) AS excess
+FROM counts a JOIN counts b ON a.month_of_death = b.month_of_death AND a.cause_bin = b.cause_bin
+  AND b.data_year BETWEEN a.data_year - 5 AND a.data_year - 1
+GROUP BY 1, 2, 3, 4"""
+
+AGE_ADJUSTED_COHORT_PROBABILITY_SQL = f"""
+WITH {_DEATHS},
+aged AS (SELECT * FROM deaths WHERE age_bin_27 <> 27),
+{_cohorts('cohorts_four', False)},
+{_members('aged', False)},
+weights AS (SELECT age_bin_27, count(*) AS w FROM aged GROUP BY 1),
+bins AS (SELECT cohort_id, age_bin_27, count(*) AS n, count(*) FILTER (WHERE manner = '1') AS m
+         FROM members GROUP BY 1, 2),
+totals AS (SELECT cohort_id, sum(m) AS m, sum(n) AS n, sum(w * m::DOUBLE / n) / sum(w) AS adjusted
+           FROM bins JOIN weights USING (age_bin_27) GROUP BY 1)
+SELECT cohort_id, label, CAST(coalesce(m, 0) AS BIGINT) AS n_match, CAST(coalesce(n, 0) AS BIGINT) AS n_total,
+       m::DOUBLE / n AS fraction, adjusted
+FROM cohorts LEFT JOIN totals USING (cohort_id)"""
+
+COHORT_CAUSE_SIMILARITY_SQL = f"""
+WITH {_DEATHS},
+caused AS (SELECT * FROM deaths WHERE cause_bin_39 IS NOT NULL),
+{_cohorts('cohorts_four', False)},
+{_members('caused', False)},
+shares AS (SELECT cohort_id, cause_bin_39 AS cause, count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY cohort_id) AS share
+           FROM members GROUP BY 1, 2),
+filled AS (SELECT DISTINCT cohort_id FROM members)
+SELECT a.cohort_id AS cohort_a, b.cohort_id AS cohort_b,
+       (SELECT coalesce(sum(least(x.share, y.share)), 0) FROM shares x JOIN shares y USING (cause)
+        WHERE x.cohort_id = a.cohort_id AND y.cohort_id = b.cohort_id) AS similarity
+FROM filled a JOIN filled b ON a.cohort_id < b.cohort_id"""
+
+NAMED_FIELD_REPORT_BATCH_SQL = f"""
+WITH {_HEADER_NAMES},
+places AS (SELECT file_name, map_from_entries(list((name, position + 1))) AS place FROM clean_headers GROUP BY 1),
+lines AS (SELECT * FROM {_split('kaggle_lines')} JOIN places USING (file_name) WHERE t <> ''),
+entries AS (
+  SELECT 'by_field' AS report, name AS field, p[position + 1] AS value, contains(p[place['MannerOfDeath']], '2') AS hit
+  FROM lines JOIN clean_headers USING (file_name) WHERE name <> 'Id'
+  UNION ALL
+  SELECT 'two_attributes', 'AgeRecode27', p[place['AgeRecode27']],
+         contains(p[place['MaritalStatus']], 'D') AND contains(p[place['Race']], '1') AND contains(p[place['MannerOfDeath']], '2')
+  FROM lines WHERE contains(p[place['Sex']], 'M') AND p[place['MaritalStatus']] IS NOT NULL AND p[place['Race']] IS NOT NULL
+    AND p[place['MannerOfDeath']] IS NOT NULL)
+SELECT report, field, value, count(*) FILTER (WHERE hit) AS n_match, count(*) AS n_total,
+       (count(*) FILTER (WHERE hit))::DOUBLE / count(*) AS fraction
+FROM entries WHERE value IS NOT NULL AND hit IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE hit) > 0"""
+
 # ------------------------------------------------------------------ streaming final states
 
 STREAM_INGEST_RECORDS_SQL = DEDUPE_RECORDS_SQL
