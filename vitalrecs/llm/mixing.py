@@ -30,7 +30,7 @@ from vitalrecs.sources.tables import read_table
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
-RUN_WORDS = 4_000_000
+RUN_BLOCKS = 64
 MAX_REPEATS = 3
 SEED = 20
 DRAWS = pa.schema([
@@ -141,8 +141,9 @@ def mix(sized: DataFrame, targets: DataFrame, source: str = "source") -> DataFra
     numbered = sized.where("_size > 0").join(
         targets.select("_name", "_source", "source_size"), F.col(source).eqNullSafe(F.col("_name"))
     )
-    # Long sources are laid out as several runs, so none has to pass through one task.
-    runs = F.floor(F.col("source_size") / RUN_WORDS) + 1
+    # Long sources are laid out as several runs, so none has to pass through one task. Number and
+    # length of the runs both grow with the square root of the source: neither list gets long.
+    runs = F.floor(F.sqrt(F.col("source_size") / (BLOCK_WORDS * RUN_BLOCKS))) + 1
     laid = numbered.select(
         "_row", "_size", "_source", F.pmod(F.xxhash64("_row"), runs).cast("int").alias("_run")
     )
