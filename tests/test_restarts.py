@@ -31,13 +31,19 @@ def test_incremental_ingest_resumes(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="incr-") + "/out"
     first = ing.incremental_ingest(lines, COLLEGE, out, files_per_commit=3, max_commits=2)
     assert first.typed.select("file_name").distinct().count() <= 6
-    assert ing.plan_commits([("b", 5), ("a", 3), ("c", 9), ("d", 1)], max_lines=8) == [["a", "b"], ["c"], ["d"]]
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    log = sorted((r["batch"], r["file_name"]) for r in ing.committed_files(spark, out).collect())
+    assert log == [(i // 3, name) for i, name in enumerate(names[:6])]
     # A run that wrote its files but stopped before logging the commit leaves an attempt nobody reads.
     orphan = ing.staged_lines(lines.where(F.col("file_name") == lines.first()["file_name"]), COLLEGE)
     orphan.write.partitionBy("outcome", "data_year").parquet(f"{out}/data/batch=99/attempt=orphan")
     done = ing.incremental_ingest(lines, COLLEGE, out, files_per_commit=3)
     assert _sorted(done.typed) == _sorted(full.typed)
     assert _sorted(done.quarantine) == _sorted(full.quarantine)
+    # By default a commit takes about as many lines as it may, in whole files.
+    by_lines = tempfile.mkdtemp(prefix="incr-") + "/out"
+    ing.incremental_ingest(lines, COLLEGE, by_lines, max_lines_per_commit=lines.count() // 2)
+    assert ing.committed_files(spark, by_lines).select("batch").distinct().count() in (2, 3)
     again = ing.incremental_ingest(lines, COLLEGE, out, files_per_commit=3)
     assert again.typed.count() == full.typed.count()
     audit = {r["file_name"]: r for r in done.audit.collect()}

@@ -19,6 +19,7 @@ those files under a new attempt. Nothing is deleted or overwritten.
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalrecs.operators.ordering import key_order, with_positions
 from vitalrecs.schema import LINE_KEY_COLUMNS, RECORD_COLUMNS, TYPED_LINE_COLUMNS, Layout
 from vitalrecs.sources.layouts import REJECT_REASONS, validate_lines
 from vitalrecs.storage import broadcast_if_small
@@ -140,27 +142,6 @@ def committed_files(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read_log(spark, f"{output_dir}/_commits")
 
 
-def plan_commits(file_sizes: list[tuple[str, int]], max_lines: int, max_files: int | None = None) -> list[list[str]]:
-    """Group whole files, in name order, into commits of at most ``max_lines`` lines.
-
-    A file larger than the limit is a commit of its own; ``max_files`` caps
-    the files per commit.
-    """
-    commits: list[list[str]] = []
-    current: list[str] = []
-    lines = 0
-    for name, n in sorted(file_sizes):
-        full = max_files is not None and len(current) >= max_files
-        if current and (lines + n > max_lines or full):
-            commits.append(current)
-            current, lines = [], 0
-        current.append(name)
-        lines += n
-    if current:
-        commits.append(current)
-    return commits
-
-
 def incremental_ingest(
     lines: DataFrame,
     layout: Layout | str,
@@ -171,38 +152,36 @@ def incremental_ingest(
 ) -> IngestResult:
     """Ingest the files not yet committed, whole files in name order, and return the committed tables.
 
-    Pending files are found with one aggregate over ``file_name`` (line
-    counts per uncommitted file; the list is as long as the number of files)
-    and grouped into commits of whole files of up to ``max_lines_per_commit``
-    lines, so a commit is one scan whatever the number of files. The scan
-    filters on ``file_name``; when the lines table is clustered by file (as
-    landed files are), Parquet statistics skip the other files, so a full
-    backfill reads each line about once.
+    Pending files are numbered in name order by Spark and taken in commits of
+    ``files_per_commit`` files; by default as many as hold about
+    ``max_lines_per_commit`` lines at the mean file length. A commit scans the
+    range of names that it covers; when the lines table is clustered by file
+    (as landed files are), Parquet statistics skip the other files, so a full
+    backfill reads each line about once. File names stay in Spark tables.
     ``max_commits`` stops after that many commits, leaving the rest for the
     next run. Re-running after any stop finishes the remaining files; each
     accepted line ends up in the typed table exactly once.
     """
     spark = lines.sparkSession
     log_dir = f"{output_dir}/_commits"
-    data_dir = f"{output_dir}/data"
     log = _read_log(spark, log_dir)
-    done = log.select("file_name")
-    sizes = (
-        lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
-        .join(done, "file_name", "left_anti").collect()
-    )
-    commits = plan_commits([(r["file_name"], r["n"]) for r in sizes], max_lines_per_commit, files_per_commit)
+    sizes = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
+    pending = with_positions(sizes.join(log, "file_name", "left_anti"), key_order("file_name"))
+    n_files, n_lines = pending.agg(F.count(F.lit(1)), F.sum("_n")).first()
+    per_commit = files_per_commit or max(1, max_lines_per_commit * n_files // max(n_lines or 0, 1))
+    commits = math.ceil(n_files / per_commit)
     last = log.agg(F.max("batch")).first()[0]
     batch = -1 if last is None else int(last)
-    for count, names in enumerate(commits):
-        if max_commits is not None and count >= max_commits:
-            break
+    for done in range(commits if max_commits is None else min(commits, max_commits)):
         batch += 1
         attempt = uuid.uuid4().hex[:12]
-        part = lines.where(F.col("file_name").isin(names))
-        staged = staged_lines(part, layout)
-        write_partitioned(staged, f"{data_dir}/batch={batch}/attempt={attempt}")
-        entry = spark.createDataFrame([(n, batch, attempt) for n in names], _LOG_SCHEMA)
+        names = pending.where(F.col("pos").between(done * per_commit + 1, (done + 1) * per_commit)).select("file_name")
+        first_name, last_name = names.agg(F.min("file_name"), F.max("file_name")).first()
+        small, _ = broadcast_if_small(names)
+        part = lines.where(F.col("file_name").between(first_name, last_name)).join(small, "file_name", "left_semi")
+        write_partitioned(staged_lines(part, layout), f"{output_dir}/data/batch={batch}/attempt={attempt}")
+        # One file, so that a commit shows whole or not at all.
+        entry = names.select("file_name", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"))
         entry.coalesce(1).write.mode("append").parquet(log_dir)
     return read_incremental(spark, output_dir, _staged_schema(lines, layout))
 
