@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from string import ascii_lowercase
+
 from tests.llm.rows import SCHEMA, documents
 from vitalrecs.llm import repeats
 
@@ -39,3 +42,20 @@ def test_matches_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA), ["doc_id"]).count() == 0
+
+
+def test_phrase_in_many_contexts_of_one_document(spark):
+    draw = random.Random(5)
+
+    def words(count: int) -> str:
+        return " ".join("".join(draw.choices(ascii_lowercase, k=6)) for _ in range(count))
+
+    # Made-up texts: the later document repeats a line of the earlier one twelve times.
+    rows = []
+    for doc in range(0, 20, 2):
+        line = words(10)
+        rows.append((doc, f"{words(12)} {line} {words(12)}"))
+        rows.append((doc + 1, " ".join(f"{words(12)} {line}" for _ in range(12))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = repeats.remove_repeats(docs, ["doc_id"]).collect()
+    assert sorted((*r[:4], bytes(r[4])) for r in found) == plain_rest(rows, 50)

@@ -19,8 +19,8 @@ sorting with induction, spread over the cluster:
 
 Runs with the same span in one batch of documents are decided in place, and
 only the first is sent on. Where a batch has many different spans for one
-representative, two of them go to its sorting task and the others are dealt
-out by span. A passage that a third of all documents share thus reaches a
+representative, two of them, from different documents if there are such, go to
+its sorting task and the others are dealt out by span. A passage that a third of all documents share thus reaches a
 sorting task a few times a batch, not once a document.
 
 Numbers travel between tasks as packed arrays, one row for each pair of a
@@ -222,7 +222,13 @@ def _sample(length: int, sorters: int, cutters: int) -> Callable:
         order = order[new]
         starts = np.flatnonzero(_firsts(keys[order]))
         counts = np.diff(np.append(starts, len(order)))
-        spread = (np.repeat(counts, counts) > MANY_SPANS) & (np.arange(len(order)) - np.repeat(starts, counts) > 1)
+        # Of many spans, two are sorted: of different documents if possible, as that keeps the representative open.
+        group, owners, second = np.repeat(np.arange(len(starts)), counts), docs[order], starts + 1
+        others = np.flatnonzero(owners != owners[starts][group])
+        others = others[_firsts(group[others])]
+        second[group[others]] = others
+        at = np.arange(len(order))
+        spread = (counts[group] > MANY_SPANS) & (at != starts[group]) & (at != second[group])
         for state, mask, by in ((SORT, ~spread, keys), (SPREAD, spread, spans)):
             sent = np.sort(order[mask])  # neighbours in a document stay together: that packs well
             yield _packed(state, (by[sent] % np.uint64(sorters)).astype(np.int64), docs[sent], keys[sent], spans[sent])
