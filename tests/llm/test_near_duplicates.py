@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
 
 from tests.llm.rows import SCHEMA, documents
 from vitalrecs.llm.components import connected_components
-from vitalrecs.llm.simhash import near_duplicates, near_links
+from vitalrecs.llm.simhash import MAX_BITS, MAX_LIST, _pair, near_duplicates, near_links
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -70,6 +73,18 @@ def test_long_lists_give_the_same_groups(spark):
             assert sorted(map(sorted, got.values())) == sorted(sorted(g) for g in want.values() if len(g) > 1)
 
 
+@pytest.mark.parametrize("ahead", [2 * MAX_LIST, 2 * MAX_LIST + 1, 2 * MAX_LIST + 2])
+def test_long_list_over_two_batches_stays_long(ahead):
+    values = np.arange(ahead + 5)
+    batches = [
+        pa.RecordBatch.from_arrays([pa.array(np.zeros(len(part), np.int64)), pa.array(part)], ["key", "value"])
+        for part in (values[:ahead], values[ahead:])
+    ]
+    found = pa.Table.from_batches(_pair(MAX_BITS, MAX_LIST)(iter(batches)))
+    assert found.column("b").null_count == len(found)
+    assert found.column("a").to_pylist() == values.tolist()
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(300, 301)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {

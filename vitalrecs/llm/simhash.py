@@ -132,9 +132,9 @@ def _pair(max_bits: int, max_list: int):
         for batch in batches:
             key = np.concatenate((key, batch.column(0).to_numpy().view(np.uint64)))
             value = np.concatenate((value, batch.column(1).to_numpy().view(np.uint64)))
-            # The last list may go on in the next batch. Of a long one, enough stays to know it as long.
+            # The last list may go on in the next batch. A long one is cut if both parts are still known as long.
             whole = int(np.searchsorted(key, key[-1])) if len(key) else 0
-            if len(key) - whole > 2 * max_list:
+            if len(key) - whole > 2 * max_list + 1:
                 whole = len(key) - max_list - 1
             yield links(key[:whole], value[:whole])
             key, value = key[whole:], value[whole:]
