@@ -105,3 +105,15 @@ def test_cuts_are_minimax():
         ends = sharding.minimax_cuts(sizes, 3)
         parts = [int(sizes[a:b].sum()) for a, b in zip([0, *ends], ends, strict=False)]
         assert sum(parts) == sizes.sum() and max(parts) == best(sizes.tolist(), 3)
+
+
+def test_a_large_group_leaves_the_other_shards_even():
+    rng = np.random.default_rng(6)
+    for large in ([30_000], [0], [59_999], [9_000, 50_000], [20_000, 20_001, 40_000]):
+        sizes = rng.integers(50, 150, 60_000)
+        sizes[large] = sizes.sum() // 2
+        ends = sharding.minimax_cuts(sizes, 24)
+        parts = [int(sizes[a:b].sum()) for a, b in zip([0, *ends], ends, strict=False)]
+        assert len(parts) == 24 and sum(parts) == sizes.sum() and max(parts) == sizes.max()
+        others = sorted(parts)[: -len(large)]
+        assert min(others) > 0.7 * max(others)

@@ -4,6 +4,8 @@ Documents with equal texts are one atomic group and never part. Groups lie on
 a line in the order of their text's hash. The line is cut into contiguous
 shards so that the largest shard is as small as possible: a binary search
 over the shard capacity, each candidate checked by filling shards greedily.
+A group too large for an even share has a shard of its own and leaves the
+sizes of the others equal.
 
 The search runs on the sizes of ``CELLS_PER_SHARD`` cells of the hash line per
 shard, so its input is bounded whatever the number of documents, and a cut is
@@ -28,31 +30,55 @@ ROW_OVERHEAD_BYTES = 8
 def fill_greedily(sums: np.ndarray, capacity: int, shards: int) -> list[int] | None:
     """Ends of at most ``shards`` contiguous runs of at most ``capacity``; None if there are more.
 
-    ``sums`` holds the running totals of the group sizes.
+    ``sums`` holds the running totals of the group sizes. A group over
+    ``capacity`` is a run of its own.
     """
     ends, filled = [], 0
     for _ in range(shards):
-        end = int(np.searchsorted(sums, filled + capacity, side="right"))
+        following = int(sums[np.searchsorted(sums, filled, side="right")])
+        end = int(np.searchsorted(sums, max(filled + capacity, following), side="right"))
         ends.append(end)
         if end == len(sums):
             return ends
-        filled = int(sums[end - 1]) if end else 0
+        filled = int(sums[end - 1])
     return None
 
 
 def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
-    """End index of each shard under the smallest capacity that ``shards`` shards can hold."""
+    """End index of each shard, the largest shard being as small as possible.
+
+    Groups too large for an even share get a shard each, and the groups
+    between them are cut in the same way into the shards that are left.
+    """
     sums = np.cumsum(sizes, dtype=np.int64)
-    total = int(sums[-1]) if len(sums) else 0
-    low, high = max(-(-total // shards), int(sizes.max()) if len(sizes) else 0), total
+    if not len(sums) or not sums[-1]:
+        return [len(sums)] * shards
+    low, high = 0, int(sums[-1])
     while low < high:
         middle = (low + high) // 2
         if fill_greedily(sums, middle, shards) is None:
             low = middle + 1
         else:
             high = middle
-    ends = fill_greedily(sums, low, shards) or []
-    return ends + [len(sums)] * (shards - len(ends))
+    ends = fill_greedily(sums, low, shards)
+    parts: list[list[int]] = []  # start, end, size and number of shards of each stretch
+    alone = True
+    for start, end in zip([0, *ends], ends, strict=False):
+        size, before = int(sizes[start:end].sum()), alone
+        alone = size > low
+        if alone or before:
+            parts.append([start, end, size, 1])
+        else:
+            parts[-1][1:] = [end, parts[-1][2] + size, parts[-1][3] + 1]
+    if len(parts) == 1:
+        return ends + [len(sums)] * (shards - len(ends))
+    even = [part for part in parts if part[2] <= low * part[3]]
+    for _ in range(shards - len(ends) if even else 0):
+        max(even, key=lambda part: part[2] / part[3])[3] += 1
+    cuts = []
+    for start, end, _, count in parts:
+        cuts += [start + cut for cut in minimax_cuts(sizes[start:end], count)] if count > 1 else [end]
+    return cuts + [len(sums)] * (shards - len(cuts))
 
 
 def shard_texts(docs: DataFrame, shards: int, id_column: str = "doc_id", text: str = "text") -> DataFrame:
