@@ -81,6 +81,16 @@ def test_spot_signatures(spark):
     assert shares == [len(b) / len(a), 1.0, 1.0, 0.0]
 
 
+def test_texts_without_common_words_differ_by_all_their_words(spark):
+    # Made-up texts: the same three words, then nothing in common; the last pair has one common word in front.
+    first, second = (" ".join(f"{letter}{i}" for i in range(100)) for letter in "жщ")
+    pairs = [(f"{start} {first}", f"{start} {second}") for start in ("раз два три", "x the раз два")]
+    pairs.append((first, f"{first} конец"))
+    signatures = [spot_signatures.spot_signatures(F.col(c)) for c in "ab"]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(spot_signatures.likeness(*signatures)).collect()
+    assert [r[0] < 0.05 for r in rows] == [True, True, False] and rows[2][0] > 0.95
+
+
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "<|end|>", ""]), st.text(st.sampled_from("<\\|>endtur \n")))))
 def test_chat_round_trip(turns):
     template = chat.ChatTemplate()

@@ -11,7 +11,9 @@ partition apart cannot reach ``LEAST_LIKENESS``; such pairs are not compared
 and have likeness 0.
 
 The text before the first common word is a spot of its own, so any text with
-a word has a signature. Without words (null or empty text) the set is empty,
+a word has a signature. Where common words are missing, as in other languages
+or in code, the chains that begin at every word are signatures: in a text that
+is a single spot, and in spots over ``LONG_SPOT`` characters. Without words (null or empty text) the set is empty,
 and two empty sets are fully alike. Only DataFrame expressions are used.
 """
 
@@ -24,6 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHAIN_WORDS = 2
+LONG_SPOT = 200
 LEAST_LIKENESS = 0.1
 # Frequent function words of English, French, German and Spanish, and the bar between table cells.
 COMMON_WORDS = (
@@ -34,13 +37,29 @@ COMMON_WORDS = (
 ).split()
 
 
+def _opening(spot: Column) -> Column:
+    """The chain at the beginning of a spot."""
+    return F.substring_index(F.trim(spot), " ", 1 + CHAIN_WORDS)
+
+
+def _all_chains(spot: Column) -> Column:
+    """The full chains that begin at any word of a spot."""
+    return F.transform(F.array(F.split(F.trim(spot), " +")), lambda words: F.slice(
+        F.transform(words, lambda _, i: F.concat_ws(" ", *[F.get(words, i + n) for n in range(1 + CHAIN_WORDS)])),
+        F.lit(1), F.greatest(F.size(words) - CHAIN_WORDS, F.lit(1)),
+    ))[0]
+
+
 def spot_signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text, as 32-bit numbers."""
     words = F.lower(F.coalesce(text, F.lit("")))
     for blank in "\n\t\r":
         words = F.replace(words, F.lit(blank), F.lit(" "))
     spots = F.split(words, f" (?=(?:{'|'.join(map(re.escape, COMMON_WORDS))})(?![\\p{{L}}\\p{{N}}]))")
-    chains = F.transform(spots, lambda spot: F.substring_index(F.trim(spot), " ", 1 + CHAIN_WORDS))
+    # A transform of a one-element array names its element, which is then computed once.
+    chains = F.transform(F.array(spots), lambda every: F.flatten(F.transform(every, lambda spot: F.when(
+        (F.size(every) == 1) | (F.length(spot) > LONG_SPOT), F.concat(F.array(_opening(spot)), _all_chains(spot))
+    ).otherwise(F.array(_opening(spot))))))[0]
     told = F.filter(chains, lambda chain: F.length(chain) > 0)
     return F.array_sort(F.array_distinct(F.transform(told, lambda c: F.shiftrightunsigned(F.xxhash64(c), 32))))
 
