@@ -13,6 +13,9 @@ it reports on a stored table, a function of ``(spark, data_dir)``:
 * ``quality_rules`` -- length and repetition rules for single documents
 * ``token_counts`` -- token counts kept up to date under edits
 * ``chat`` -- chat formatting with a loss mask
+* ``decontamination`` -- benchmark passages inside documents (winnowing)
+* ``source_divergence`` -- how far the wording of sources differs
+* ``ranked_search`` -- the documents that match a set of queries best
 
 Nothing else in the library imports this package.
 """
