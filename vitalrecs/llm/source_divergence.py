@@ -27,7 +27,7 @@ left out.
 
 from __future__ import annotations
 
-import string
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalrecs.llm.common import stored
+from vitalrecs.llm.common import stored, utf8
 from vitalrecs.sources.tables import read_table
 from vitalrecs.storage import broadcast_if_small
 
@@ -44,25 +44,50 @@ TOP_TERMS = 200
 SCALE = 1_000_000_000
 CELLS = 1 << 22
 GATHERED = 1 << 20
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+HELD_TERMS = 1 << 20
+# Every byte of a text as it stands in a term; others become blanks.
+TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
-def terms_of(text: Column | str) -> Column:
-    """The lowered terms of a text; none for null."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), BETWEEN_TERMS), "")
+def terms_of(text: bytes) -> list[bytes]:
+    """The lowered terms of a text in UTF-8."""
+    return text.translate(TERM_BYTES).split()
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of every term by source, added up as far as ``HELD_TERMS`` entries allow."""
+    found: dict[tuple, tuple[Counter, Counter]] = {}
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (times, docs) in found.items():
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang] * len(times), pa.string()), "source": pa.array([source] * len(times), pa.string()),
+                "term": pa.array(list(times), pa.binary()).cast(pa.string()), "n": pa.array(list(times.values()), pa.int64()),
+                "docs": pa.array([docs[t] for t in times], pa.int64()),
+            })
+        found.clear()
+
+    held = 0
+    for batch in batches:
+        for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "_utf8")), strict=True):
+            terms = terms_of(text.as_py())
+            times, docs = found.setdefault((lang.as_py(), source.as_py()), (Counter(), Counter()))
+            held -= len(times)
+            times.update(terms)
+            docs.update(set(terms))
+            held += len(times)
+            if held > HELD_TERMS:
+                yield from rows()
+                held = 0
+    yield from rows()
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """Per language, source and term kept: occurrences in the source (``n``) and in the language (``lang_n``)."""
-    # Each term of a document comes out once more with a mark, which counts its documents in the same pass.
-    terms = docs.select("lang", "source", terms_of("text").alias("_terms"))
-    marked = F.concat("_terms", F.transform(F.array_distinct("_terms"), lambda t: F.concat(F.lit("#"), t)))
-    each = terms.select("lang", "source", F.explode_outer(marked).alias("_term")).where(F.length("_term") > 0)
-    first = F.col("_term").startswith("#")
-    counts = each.select("lang", "source", F.ltrim("_term", F.lit("#")).alias("term"), first.alias("_first")).groupBy(
-        "lang", "source", "term"
-    ).agg(F.count_if(~F.col("_first")).alias("n"), F.count_if("_first").alias("_docs"))
+    counted = docs.select("lang", "source", utf8("text").alias("_utf8")).mapInArrow(
+        _count, "lang string, source string, term string, n long, docs long"
+    )
+    counts = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("_docs"))
     everywhere = Window.partitionBy("lang", "term")
     known = counts.withColumns({"lang_n": F.sum("n").over(everywhere), "_docs": F.sum("_docs").over(everywhere)})
     return known.where(F.col("_docs") >= MIN_DOCS).drop("_docs")
