@@ -12,6 +12,7 @@ from vitalrecs.plans import exports as ex
 from vitalrecs.plans import field_reports as nf
 from vitalrecs.plans import file_reports as fr
 from vitalrecs.plans import record_reports as rr
+from vitalrecs.plans import revision_reports as rev
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -66,6 +67,12 @@ REPORTS: dict[str, Report] = {
     "excess_deaths_by_cause": cmp.excess_deaths_by_cause,
     "age_adjusted_cohort_probability": cmp.age_adjusted_cohort_probability,
     "cohort_cause_similarity": cmp.cohort_cause_similarity,
+    # revisions, certainty and publication
+    "report_as_of": rev.report_as_of,
+    "publishable_counts": rev.publishable_counts,
+    "cause_change_points": rev.cause_change_points,
+    "cohort_share_intervals": rev.cohort_share_intervals,
+    "raked_death_weights": rev.raked_death_weights,
     # raw line files
     "load_college_layout": fr.load_college_layout,
     "load_kaggle_layout": fr.load_kaggle_layout,
@@ -78,6 +85,7 @@ REPORTS: dict[str, Report] = {
     "ingest_nber_files": fr.ingest_nber_files,
     "incremental_file_ingest": fr.incremental_file_ingest,
     "convert_nber_to_export_csv": fr.convert_nber_to_export_csv,
+    "recover_rejected_lines": fr.recover_rejected_lines,
     "parse_header_file": fr.parse_header_file,
     "scan_sidecar_header": fr.scan_sidecar_header,
     "suicide_by_sex_education_report": fr.suicide_by_sex_education_report,

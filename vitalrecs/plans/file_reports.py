@@ -24,6 +24,7 @@ from vitalrecs.schema import COLLEGE, KAGGLE, NBER
 from vitalrecs.sources import headers as hdr
 from vitalrecs.sources import ingest as ing
 from vitalrecs.sources import layouts as lay
+from vitalrecs.sources import recovery as rec
 from vitalrecs.sources.reports import numbered, ranking_lines, write_scoped_reports, write_single_report
 from vitalrecs.sources.export import export_lines
 from vitalrecs.sources.tables import read_table
@@ -308,3 +309,11 @@ def cohort_cause_report_file(spark: SparkSession, data_dir: str, output_dir: str
     write_single_report(cohort_report_lines(ranked, cohorts), out)
     return ranked
 
+
+def recover_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Records of all three layouts that strict loading rejects although their line can be read without doubt.
+
+    The lines that stay rejected are kept beside them under ``output_dir``.
+    """
+    lines = {"college": college_lines, "kaggle": kaggle_lines, "nber": nber_lines}
+    return rec.recover_lines({name: read(spark, data_dir) for name, read in lines.items()}, output_dir)[0]

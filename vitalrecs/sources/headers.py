@@ -90,14 +90,16 @@ def scan_sidecar_header(
         small, F.col("file_name") == F.col("_h_file"), "left"
     )
 
-    # Every column carries the check, so it holds whichever columns a report reads.
+    # Names and fields both carry the check, so it holds whichever columns a report reads.
     def checked(value: Column) -> Column:
         problem = F.when(F.col("_h_file").isNull(), "no header for ").when(F.col("_h_repeats"), "header repeats a name: ")
-        error = F.raise_error(F.concat(problem, F.col("file_name"))).cast("string")
-        return F.when(problem.isNotNull(), error).otherwise(value)
+        error = F.raise_error(F.concat(problem, F.col("file_name")))
+        return F.when(problem.isNull(), value).otherwise(error)
 
-    return joined.select(
-        checked(F.col("file_name")).alias("file_name"),
-        "line_no",
-        *[checked(F.get(F.col("_parts"), F.col(f"_h_{i}"))).alias(n) for i, n in enumerate(names)],
+    fields = joined.select(
+        checked(F.col("file_name")).alias("file_name"), "line_no", checked(F.col("_parts")).alias("_parts"),
+        *[f"_h_{i}" for i in range(len(names))],
+    )
+    return fields.select(
+        "file_name", "line_no", *[F.get(F.col("_parts"), F.col(f"_h_{i}")).alias(n) for i, n in enumerate(names)]
     )

@@ -4,6 +4,7 @@ from vitalrecs.streaming.jobs import (
     StopAfterBatch,
     record_stream,
     running_counts,
+    stream_cause_alerts,
     stream_cause_ranking,
     stream_cohort_cause_ranking,
     stream_cohort_probability,
@@ -15,6 +16,7 @@ __all__ = [
     "StopAfterBatch",
     "record_stream",
     "running_counts",
+    "stream_cause_alerts",
     "stream_cause_ranking",
     "stream_cohort_cause_ranking",
     "stream_cohort_probability",

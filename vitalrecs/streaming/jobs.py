@@ -21,10 +21,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalrecs.functions.dates import utc_day
 from vitalrecs.functions.text import contains_text, equals_text
 from vitalrecs.operators import cohorts as coh
 from vitalrecs.operators.counts import fraction, share_of_total
@@ -32,6 +33,9 @@ from vitalrecs.operators.ordering import count_desc_then_key, with_positions
 from vitalrecs.schema import DEATH_RECORD_COLUMNS
 
 
+USUAL_YEARS = 5
+
+
 class StopAfterBatch(RuntimeError):
     """Raised on purpose to stop a job after a batch wrote its counts (for restart drills)."""
 
@@ -49,6 +53,11 @@ def record_stream(
     )
 
 
+def record_table(output_dir: str) -> str:
+    """Where :func:`stream_ingest_records` keeps the records of an output folder."""
+    return f"{output_dir}/table"
+
+
 def stream_ingest_records(
     spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
@@ -60,7 +69,7 @@ def stream_ingest_records(
     late it arrives; rows sharing a record id are equal, so keeping the first
     keeps the record unchanged. The table is partitioned by data year.
     """
-    table = f"{output_dir}/table"
+    table = record_table(output_dir)
     stream = record_stream(spark, source_dir, files_per_batch=files_per_batch)
     query = (
         stream.dropDuplicates(["record_id"])
@@ -163,3 +172,50 @@ def stream_cohort_cause_ranking(
     shared = share_of_total(counts, "cohort_id")
     ranked = with_positions(shared, count_desc_then_key("n", "cause_bin"), within=("cohort_id",))
     return ranked.select("cohort_id", "label", "cause_bin", "n", "fraction", "pos")
+
+
+def _above_usual(n: Column, before: Column, years: Column) -> Column:
+    """Whether ``n`` exceeds ``e + 3 * sqrt(e)`` for the mean ``e = before / years``, in whole numbers."""
+    over = n * years - before
+    return (over > 0) & (over * over > 9 * years * before)
+
+
+def stream_cause_alerts(
+    spark: SparkSession, source_dir: str, output_dir: str, files_per_batch: int = 1,
+    stop_after_batches: int | None = None,
+) -> DataFrame:
+    """Months in which unusually many people died of a 39-bin cause, and when this became visible.
+
+    A count is unusual above ``e + 3 * sqrt(e)`` for the mean ``e`` of the same
+    month and cause over the ``USUAL_YEARS`` years before, or those since the
+    first one. Deaths loaded after the year that follows their data year are
+    late and count nowhere.
+
+    Arriving records are deduplicated into the record table; a second stream
+    reads that table and keeps one count for each month and cause. Both have
+    their own durable progress. Only the deaths of unusual months are read
+    again, to find the one with which the count passed its limit.
+    """
+    records = stream_ingest_records(spark, source_dir, f"{output_dir}/records", files_per_batch)
+    cell = ["data_year", "month_of_death", "cause_bin"]
+
+    def timely(deaths: DataFrame) -> DataFrame:
+        coded = deaths.where("cause_bin_39 is not null and month_of_death between 1 and 12")
+        in_time = F.year(utc_day(deaths, "loaded_at")) <= F.col("data_year") + 1
+        return coded.where(in_time).select("data_year", "month_of_death", F.col("cause_bin_39").alias("cause_bin"), "loaded_at")
+
+    arriving = record_stream(spark, record_table(f"{output_dir}/records"), records.schema, files_per_batch)
+    counts = running_counts(
+        timely(arriving).groupBy(*cell).agg(F.count(F.lit(1)).alias("n")), f"{output_dir}/alerts", stop_after_batches
+    )
+    first = records.agg(F.min("data_year")).scalar()
+    before = Window.partitionBy("month_of_death", "cause_bin").orderBy("data_year").rangeBetween(-USUAL_YEARS, -1)
+    usual = counts.withColumns({
+        "_before": F.coalesce(F.sum("n").over(before), F.lit(0)), "_years": F.least(F.lit(USUAL_YEARS), F.col("data_year") - first),
+    })
+    unusual = usual.where((F.col("_years") > 0) & _above_usual(F.col("n"), F.col("_before"), F.col("_years")))
+    so_far = F.row_number().over(Window.partitionBy(*cell).orderBy("loaded_at"))
+    passed = timely(records).join(unusual, cell).withColumn("_so_far", so_far).where(
+        _above_usual(F.col("_so_far").cast("long"), F.col("_before"), F.col("_years"))
+    )
+    return passed.groupBy(*cell, "n", (F.col("_before") / F.col("_years")).alias("expected")).agg(F.min("loaded_at").alias("alert_at"))
