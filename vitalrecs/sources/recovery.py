@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalrecs.functions.text import field, split_fields, strip_one_cr
-from vitalrecs.schema import INT_FIELDS, LAYOUTS, LINE_KEY_COLUMNS, RECORD_COLUMNS, Layout
+from vitalrecs.schema import DEATH_RECORD_COLUMNS, INT_FIELDS, LAYOUTS, LINE_KEY_COLUMNS, RECORD_COLUMNS, Layout
 from vitalrecs.sources.layouts import reject_reason
 from vitalrecs.storage import fresh_output_dir
 
@@ -80,5 +80,6 @@ def recover_lines(layout_lines: dict[str, DataFrame], output_dir: str | None = N
     outcome = F.when(F.col("reason").isNull(), "recovered").otherwise("rejected").alias("outcome")
     every.select("*", outcome).write.partitionBy("outcome").parquet(path)
     written = spark.read.schema(every.select("*", outcome).schema).parquet(path)
-    recovered = written.where("outcome = 'recovered'").select("layout", *LINE_KEY_COLUMNS, *RECORD_COLUMNS)
+    fields = [c for c in DEATH_RECORD_COLUMNS if c in RECORD_COLUMNS]
+    recovered = written.where("outcome = 'recovered'").select("layout", *LINE_KEY_COLUMNS, *fields)
     return recovered, written.where("outcome = 'rejected'").select("layout", *LINE_KEY_COLUMNS, "reason", "line")
