@@ -107,3 +107,10 @@ def test_conversations(spark):
     assert {k: r["valid"] for k, r in found.items()} == {1: True, 2: False, None: False}
     (start, end), = found[1]["loss_spans"]
     assert found[1]["formatted"][start:end] == "hi"
+
+
+def test_counts_tokens_of_very_long_white_space():
+    encoding = token_counts.load_encoding(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    for text in ("word" + " \n" * 60_000 + "next one", " " * 150_000, "a" + " " * 120_000 + "b" + "\n" * 130_000):
+        assert token_counts.token_count(text, encoding) == len(encoding.encode_ordinary(text))
+    assert token_counts.TokenTree("so " + " " * 2_000_000 + "it is", encoding).total > 3

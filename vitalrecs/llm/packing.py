@@ -175,6 +175,25 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return out.select(*pieces.columns, "sequence_id", "offset")
 
 
+def packed_texts(docs: DataFrame, tokenizer_path: str, keep: list[str], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Documents as pieces of training sequences that can be read out.
+
+    Each row has the document's ``keep`` columns, ``text_id`` (a number for
+    each row of ``docs``, so a document that occurs twice has two), ``piece``,
+    ``start``, ``length``, the ``sequence_id``, the ``offset`` there and the
+    piece's token ``ids``, unsigned 32-bit little-endian numbers. ``text_id``
+    and ``piece`` together are unique. A sequence is its pieces' ids in order
+    of ``offset``.
+    """
+    rows = docs.select(*keep, "text", F.monotonically_increasing_id().alias("text_id"))
+    pieces = stored(token_pieces(rows, tokenizer_path, [*keep, "text_id"], capacity=capacity), "token-pieces")
+    # The ids take no part in the packing; they join it at the end.
+    places = pack(pieces.select("text_id", "piece", "length"), capacity).drop("length")
+    return pieces.join(places.hint("merge"), ["text_id", "piece"]).select(
+        *keep, "text_id", "piece", "start", "length", "sequence_id", "offset", "ids"
+    )
+
+
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

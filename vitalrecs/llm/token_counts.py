@@ -32,6 +32,8 @@ LEAF_CHARACTERS = 1024
 BORDER = re.compile(r"[a-z](?= [a-z])")
 # How the vocabulary's texts are split before byte pairs are merged.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space so long that splitting it overflows the tokenizer's stack.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 # Contact details and secrets, and what stands for them once masked.
 MASKS = {
     re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+"): "[email]",
@@ -48,6 +50,21 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("counts", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_count(text: str, encoding: tiktoken.Encoding) -> int:
+    """The number of tokens of a text, however long its white space.
+
+    White space is one piece up to its last character, which goes with the
+    word after it. Long runs are cut there and encoded without the split.
+    """
+    count = at = 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        count += len(encoding.encode_ordinary(text[at : blank.start()]))
+        count += len(encoding._encode_single_piece(text[blank.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 class TokenTree:
     """Token counts of one text; ``total`` is the count of the whole."""
 
@@ -58,7 +75,7 @@ class TokenTree:
             self.starts.append(found.end())
         self.leaves = [text[a:b] for a, b in zip(self.starts, [*self.starts[1:], len(text)], strict=True)]
         self.width = len(self.leaves)
-        self.sums = [0] * self.width + [len(encoding.encode_ordinary(leaf)) for leaf in self.leaves]
+        self.sums = [0] * self.width + [token_count(leaf, encoding) for leaf in self.leaves]
         for node in range(self.width - 1, 0, -1):
             self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
 
@@ -70,7 +87,7 @@ class TokenTree:
         self.leaves[leaf] = text
         self.encoded += len(text)
         node = leaf + self.width
-        change = len(self.encoding.encode_ordinary(text)) - self.sums[node]
+        change = token_count(text, self.encoding) - self.sums[node]
         while node:
             self.sums[node] += change
             node //= 2
