@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences in five stages.
 
-Each stage takes and returns a table of documents; the last one returns where
-every piece of every document lies in the training sequences. ``run`` writes
+Each stage takes and returns a table of documents; the last one returns the
+training sequences in pieces: the token ids of every piece of every document,
+its sequence and its place there. A document that the mix takes more than once
+has a ``text_id`` for each time. ``run`` writes
 each stage's result to the session's shared folder and hands it to the next.
 
 1. Documents that fail the quality rules go.
@@ -58,8 +60,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has too."""
     cut = repeats.remove_repeats(_boxed(docs), ["_others"])
-    # A cut may part the bytes of a character; what is left of it goes too.
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # A cut may part the bytes of a character; what is left of it goes too. Replacement
+    # characters that the text had before wait behind a code that no text may contain.
+    apart = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\ufdd0"))
+    whole = F.replace(F.replace(F.make_valid_utf8(apart), F.lit("\ufffd"), F.lit("")), F.lit("\ufdd0"), F.lit("\ufffd"))
     texts = cut.withColumn("text", F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole))
     return _unboxed(texts.where("n_removed = 0 or length(trim(text)) > 0"), docs.columns)
 
@@ -71,9 +75,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    pieces = packing.token_pieces(docs, packing.default_tokenizer(), ["doc_id"])
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The token ids of every piece of every document, and their place in the training sequences."""
+    packed = packing.packed_texts(docs, packing.default_tokenizer(), ["doc_id"])
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
