@@ -73,6 +73,7 @@ REPORTS: dict[str, Report] = {
     "cause_change_points": rev.cause_change_points,
     "cohort_share_intervals": rev.cohort_share_intervals,
     "raked_death_weights": rev.raked_death_weights,
+    "latent_death_profiles": rev.latent_death_profiles,
     # raw line files
     "load_college_layout": fr.load_college_layout,
     "load_kaggle_layout": fr.load_kaggle_layout,

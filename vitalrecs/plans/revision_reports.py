@@ -22,12 +22,14 @@ from vitalrecs.functions.text import contains_text, equals_text
 from vitalrecs.operators import cohorts as coh
 from vitalrecs.operators.counts import fraction
 from vitalrecs.operators.disclosure import hidden_counts
+from vitalrecs.operators.latent_classes import latent_classes
 from vitalrecs.plans.cohort_reports import five_field_cohorts, four_field_cohorts
 from vitalrecs.plans.comparison_reports import AGE_NOT_STATED, DEMOGRAPHICS, distinct_deaths
 from vitalrecs.sources.tables import death_records
 from vitalrecs.storage import checkpointed
 
 SMALLEST_PUBLISHED = 10
+PROFILE_CODES = ("sex", "marital_status", "race", "hispanic_code", "age_bin_27", "edu_2003", "manner", "cause_bin_39")
 REDRAWS = 4000
 SEED = 20
 RAKING_ROUNDS = 2000
@@ -253,3 +255,11 @@ def raked_weights(deaths: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
 def raked_death_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully coded deaths, weighted to the make-up of all deaths by sex, marital status, race, age and education."""
     return raked_weights(death_records(spark, data_dir).select("record_id", *DEMOGRAPHICS).distinct(), DEMOGRAPHICS)
+
+
+# ------------------------------------------------------------------ typical groups
+
+def latent_death_profiles(spark: SparkSession, data_dir: str, profiles: int = 6) -> DataFrame:
+    """The typical groups of deaths by the codes that occur together."""
+    deaths = death_records(spark, data_dir).select("record_id", *PROFILE_CODES).distinct()
+    return latent_classes(deaths, PROFILE_CODES, profiles)
