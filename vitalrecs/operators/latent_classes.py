@@ -22,7 +22,7 @@ from vitalrecs.storage import checkpointed
 SEED = 11
 MAX_STEPS = 500
 # The fit ends when all further steps together would add less than this to a record's log-likelihood.
-LEFT_TO_GAIN = 0.002
+LEFT_TO_GAIN = 0.001
 
 
 def _expected(chances: np.ndarray, shares: np.ndarray, attributes: int):
