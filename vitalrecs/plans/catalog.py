@@ -11,6 +11,7 @@ from vitalrecs.plans import comparison_reports as cmp
 from vitalrecs.plans import exports as ex
 from vitalrecs.plans import field_reports as nf
 from vitalrecs.plans import file_reports as fr
+from vitalrecs.plans import linked_reports as lr
 from vitalrecs.plans import record_reports as rr
 from vitalrecs.plans import revision_reports as rev
 
@@ -74,6 +75,9 @@ REPORTS: dict[str, Report] = {
     "cohort_share_intervals": rev.cohort_share_intervals,
     "raked_death_weights": rev.raked_death_weights,
     "latent_death_profiles": rev.latent_death_profiles,
+    # deaths and codes related
+    "matched_controls": lr.matched_controls,
+    "code_dependencies": lr.code_dependencies,
     # raw line files
     "load_college_layout": fr.load_college_layout,
     "load_kaggle_layout": fr.load_kaggle_layout,
