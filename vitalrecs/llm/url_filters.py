@@ -50,7 +50,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def candidate_keys(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
     """The keys of a URL, longest first: for each shape the last labels and first path characters."""
-    keys = [
+    keys = [F.lit(None).cast("string")] + [
         F.when(
             F.length(path) >= length,
             F.concat(F.substring_index(host, ".", -labels), F.substring(path, 1, length)),
@@ -99,7 +99,8 @@ def build_cascade(universe: DataFrame) -> list[Filter]:
     error = min(0.5, inside / max(outside, 1) / math.sqrt(2))
     while inside:
         bloom = _bloom(listed, len(cascade), inside, error)
-        passed = others.where(_passes(F.col("key"), len(cascade), bloom))
+        # Stored, so that later levels need not pass the keys through all filters again.
+        passed = stored(others.where(_passes(F.col("key"), len(cascade), bloom)), "passing-keys")
         cascade.append(bloom)
         # The keys that pass by mistake are encoded next, against those encoded now.
         listed, others, inside, error = passed, listed, passed.count(), 0.5
@@ -120,7 +121,8 @@ def judge_urls(
     """Host, path, fitting rule and verdict of every page.
 
     ``rules`` has the columns ``rule`` and ``verdict``. Pages that no rule fits
-    get the ``default`` verdict and a null rule.
+    get the ``default`` verdict and a null rule. A rule listed as both allowed
+    and blocked blocks. Without any rules, no page has one.
     """
     found = rules.select(
         F.size(F.split(F.substring_index("rule", "/", 1), r"\.")).alias("labels"),
@@ -143,7 +145,7 @@ def judge_urls(
     }
 
     def verdict_of(key: Column) -> Column:
-        return F.coalesce(*[F.when(is_listed(key, cascade), F.lit(v)) for v, cascade in cascades.items()])
+        return F.coalesce(*[F.when(is_listed(key, cascade), F.lit(v)) for v, cascade in cascades.items()], F.lit(None).cast("string"))
 
     judged = F.transform("_keys", lambda k: F.struct(k["key"].alias("rule"), verdict_of(k["key"]).alias("verdict")))
     fitting = keyed.withColumn("_hit", F.get(F.filter(judged, lambda k: k["verdict"].isNotNull()), F.lit(0)))
