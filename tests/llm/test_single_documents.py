@@ -63,6 +63,8 @@ def test_url_rules(spark):
     rules = spark.createDataFrame(url_filters.RULES, "rule string, verdict string")
     got = {r["page_id"]: (r["verdict"], r["rule"]) for r in url_filters.judge_urls(pages, rules).collect()}
     assert got == dict(enumerate(urls.values()))
+    none = url_filters.judge_urls(pages, rules.limit(0)).collect()
+    assert len(none) == len(urls) and {(r["verdict"], r["rule"]) for r in none} == {("allow", None)}
     keys = spark.range(5000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 37 == 0).alias("listed"))
     cascade = url_filters.build_cascade(keys)
     assert len(cascade) > 1
@@ -114,3 +116,23 @@ def test_counts_tokens_of_very_long_white_space():
     for text in ("word" + " \n" * 60_000 + "next one", " " * 150_000, "a" + " " * 120_000 + "b" + "\n" * 130_000):
         assert token_counts.token_count(text, encoding) == len(encoding.encode_ordinary(text))
     assert token_counts.TokenTree("so " + " " * 2_000_000 + "it is", encoding).total > 3
+
+
+def test_stored_counts_follow_later_edits(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    texts = {r[0]: r[1] or "" for r in documents()}
+    kinds = "doc_id long, text string, edits array<struct<start: int, end: int, new: string>>, leaves array<struct<size: long, tokens: long>>"
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], kinds)
+    stored = token_counts.update_counts(rows, path, ["doc_id"]).collect()
+    assert sum(r["encoded_chars"] for r in stored) == sum(map(len, texts.values()))
+    for new in ("'s 7", "", "x " * 3000):
+        edits = {i: [(len(t) // 2, len(t) // 2 + len(t) % 5, new), (0, 0, "so")] if len(t) > 20 else [] for i, t in texts.items()}
+        rows = spark.createDataFrame([(r["doc_id"], r["text"], edits[r["doc_id"]], r["leaves"]) for r in stored], kinds)
+        stored = token_counts.update_counts(rows, path, ["doc_id"]).collect()
+        for i, places in edits.items():
+            for start, end, words in places:
+                texts[i] = texts[i][:start] + words + texts[i][end:]
+        assert {r["doc_id"]: r["text"] for r in stored} == texts
+        assert all(r["n_tokens"] == len(ENCODING.encode_ordinary(r["text"])) for r in stored)
+        longest = max(stored, key=lambda r: len(r["leaves"]))
+        assert len(longest["leaves"]) > 9 and longest["encoded_chars"] < len(longest["text"]) / 3

@@ -4,6 +4,8 @@ A document's text is cut into leaves between pre-tokens, and a segment tree
 over the leaves holds the token counts. An edit encodes again only the leaves
 it touches, with a neighbour where it comes near a border, and updates the
 sums above them. Counts equal those of encoding the edited text afresh.
+``update_counts`` keeps the leaves' sizes and counts beside the text, so that
+edits made weeks later cost no more than edits made at once.
 
 Leaves are cut only where a letter is followed by a space and another letter:
 there the tokenizer always starts a new pre-token, whatever stands further
@@ -20,6 +22,7 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -66,16 +69,29 @@ def token_count(text: str, encoding: tiktoken.Encoding) -> int:
 
 
 class TokenTree:
-    """Token counts of one text; ``total`` is the count of the whole."""
+    """Token counts of one text; ``total`` is the count of the whole.
 
-    def __init__(self, text: str, encoding: tiktoken.Encoding, leaf_characters: int = LEAF_CHARACTERS):
+    ``known`` holds the characters and tokens of each leaf, as ``stored_leaves``
+    gave them for this text; then nothing is encoded.
+    """
+
+    def __init__(
+        self, text: str, encoding: tiktoken.Encoding, leaf_characters: int = LEAF_CHARACTERS,
+        known: list[tuple[int, int]] | None = None,
+    ):
         self.encoding, self.encoded = encoding, 0
         self.starts = [0]
-        while found := BORDER.search(text, self.starts[-1] + leaf_characters):
-            self.starts.append(found.end())
+        if known:
+            self.starts = [0, *accumulate(size for size, _ in known[:-1])]
+        else:
+            while found := BORDER.search(text, self.starts[-1] + leaf_characters):
+                self.starts.append(found.end())
         self.leaves = [text[a:b] for a, b in zip(self.starts, [*self.starts[1:], len(text)], strict=True)]
         self.width = len(self.leaves)
-        self.sums = [0] * self.width + [token_count(leaf, encoding) for leaf in self.leaves]
+        if not known:
+            self.encoded = len(text)
+        counts = [count for _, count in known] if known else [token_count(leaf, encoding) for leaf in self.leaves]
+        self.sums = [0] * self.width + counts
         for node in range(self.width - 1, 0, -1):
             self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
 
@@ -83,6 +99,14 @@ class TokenTree:
     def total(self) -> int:
         return self.sums[1]
 
+    @property
+    def text(self) -> str:
+        return "".join(self.leaves)
+
+    def stored_leaves(self) -> list[tuple[int, int]]:
+        """Characters and tokens of each leaf that is not empty."""
+        return [(len(leaf), n) for leaf, n in zip(self.leaves, self.sums[self.width :], strict=True) if leaf]
+
     def _set(self, leaf: int, text: str) -> None:
         self.leaves[leaf] = text
         self.encoded += len(text)
@@ -132,9 +156,9 @@ def count_tokens(docs: DataFrame, ranks_path: str, keep: list[str], text: str =
             for value in batch.column("_text"):
                 words = value.as_py()
                 tree, edits = TokenTree(words, encoding), masking_edits(words)
-                before = tree.total
+                before, first = tree.total, tree.encoded
                 tree.apply(edits)
-                counts.append((before, len(edits), tree.encoded, tree.total))
+                counts.append((before, len(edits), tree.encoded - first, tree.total))
             columns = list(zip(*counts, strict=True)) or [[]] * len(names)
             own = batch.drop_columns(["_text"])
             yield pa.RecordBatch.from_arrays(
@@ -145,6 +169,43 @@ def count_tokens(docs: DataFrame, ranks_path: str, keep: list[str], text: str =
     return rows.mapInArrow(run, ", ".join([*fields, *(f"{name} long" for name in names)]))
 
 
+def update_counts(docs: DataFrame, ranks_path: str, keep: list[str]) -> DataFrame:
+    """Apply edits to documents and bring their token counts up to date.
+
+    ``docs`` has ``text``, ``edits`` (an array of ``start``, ``end`` and ``new``,
+    places in characters; null for none) and ``leaves`` as an earlier call
+    returned them for this text (null for a new document, which is encoded
+    whole). Returns the ``keep`` columns, the edited ``text``, its ``n_tokens``,
+    its ``leaves`` to be stored for the next call, and ``encoded_chars``. The
+    names of these results cannot be among the ``keep`` columns.
+    """
+    rows = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"), F.col("edits").alias("_edits"), F.col("leaves").alias("_leaves"))
+    leaf = pa.list_(pa.struct([("size", pa.int64()), ("tokens", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(ranks_path)
+        for batch in batches:
+            texts, totals, leaves, encoded = [], [], [], []
+            for text, edits, known in zip(*(batch.column(c) for c in ("_text", "_edits", "_leaves")), strict=True):
+                stored = [(each["size"], each["tokens"]) for each in known.as_py() or []]
+                tree = TokenTree(text.as_py(), encoding, known=stored)
+                tree.apply([(e["start"], e["end"], e["new"]) for e in edits.as_py() or []])
+                texts.append(tree.text)
+                totals.append(tree.total)
+                leaves.append([{"size": size, "tokens": tokens} for size, tokens in tree.stored_leaves()])
+                encoded.append(tree.encoded)
+            own = batch.drop_columns(["_text", "_edits", "_leaves"])
+            yield pa.RecordBatch.from_arrays(
+                [*own.columns, pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(leaves, leaf), pa.array(encoded, pa.int64())],
+                names=[*own.schema.names, "text", "n_tokens", "leaves", "encoded_chars"],
+            )
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-3]]
+    return rows.mapInArrow(run, ", ".join([
+        *fields, "text string", "n_tokens long", "leaves array<struct<size: long, tokens: long>>", "encoded_chars long",
+    ]))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every stored document, before and after masking contact details."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
