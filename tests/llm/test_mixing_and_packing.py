@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, documents
 from vitalrecs.llm import mixing, packing, sharding
@@ -81,6 +82,27 @@ def test_pieces_cover_documents_and_fill_sequences(spark, monkeypatch):
         assert at <= 256
 
 
+def test_special_strings_are_special_tokens():
+    path = packing.default_tokenizer()
+    plain = pytest.importorskip("tokenizers").Tokenizer.from_file(path)
+    # Made-up texts around the vocabulary's own control strings.
+    texts = ["a <|startoftext|> b", "x<|endoftext|><|endoftext|>é y", "<|STARTOFTEXT|> <|end", "", "<|endoftext|>"]
+    encoded = packing.WordEncoder(path).encode(texts)
+    assert [np.frombuffer(e, "<u4").tolist() for e in encoded] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_loose_pieces_never_meet_in_one_partition(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PARTITION_PIECES", 500)
+    # 21 pieces of 95 tokens fill a sequence but for 53, which no bound can certify.
+    pieces = spark.range(10_000).select("id", F.lit(95).cast("long").alias("length"))
+    packed = packing.pack(pieces).groupBy("sequence_id").count().collect()
+    assert sum(r["count"] for r in packed) == 10_000 and len(packed) <= 10_000 / 21 + 21
+    parts = defaultdict(int)
+    for r in packed:
+        parts[r["sequence_id"] >> 32] += r["count"]
+    assert len(parts) >= 20 and max(parts.values()) < 700
+
+
 def test_shards_keep_equal_texts_together(spark):
     rows = documents()
     placed = sharding.shard_texts(spark.createDataFrame(rows, SCHEMA), 5).collect()

@@ -5,9 +5,11 @@ else is cut. Partitions of a bounded number of pieces are packed on their own,
 longest piece first, each into the fullest sequence that still has room. A
 lower bound from dual feasible functions then certifies a partition's number
 of sequences. Partitions above their bound give up the pieces of their
-sequences that are not full; those pieces meet in fewer, newly mixed
-partitions and are packed again, until no partition has a gap or a single
-partition is left. A repacking that needs more sequences is not taken over.
+sequences that are not full; those pieces meet in newly mixed partitions of
+the same bounded size and are packed again. This ends when no partition has a
+gap, when a single partition was packed, or when a round saved less than one
+sequence for each partition. A repacking that needs more sequences is not
+taken over.
 
 A null or empty text is the separator alone. Repeated rows are packed as
 documents of their own, and documents without an id are packed like others.
@@ -31,7 +33,6 @@ from vitalrecs.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 PARTITION_PIECES = 50_000
-MERGED_PARTITIONS = 8
 BATCH_CHARACTERS = 4_000_000
 
 
@@ -163,12 +164,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             if after > before:
                 done.append(loose)
                 break
+            if before - after < parts:
+                done.append(packed)
+                break
         loose = packed.where("_loose")
         if parts == 1 or loose.isEmpty():
             done.append(packed)
             break
         done.append(packed.where("not _loose"))
-        rows, first, parts = loose.select(*rows.columns), first + parts, math.ceil(parts / MERGED_PARTITIONS)
+        rows, first, parts = loose.select(*rows.columns), first + parts, math.ceil(loose.count() / PARTITION_PIECES)
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)

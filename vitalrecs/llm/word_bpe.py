@@ -3,8 +3,8 @@
 Such a tokenizer drops white space, and every word's ids depend on that word
 alone. Words met before are therefore looked up, and only new ones are
 encoded, all new words of a batch in one call. The ids equal those of the
-``tokenizers`` library for the same file, with the strings of special tokens
-treated as ordinary text.
+``tokenizers`` library for the same file: the string of a special token in a
+text gives that token.
 
 The file's merges run on characters and an end-of-word mark. They are given to
 ``tiktoken`` as byte ranks with a zero byte as that mark; the few words that
@@ -49,7 +49,9 @@ class WordEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         symbols = byte_symbols()
-        special = {token["content"] for token in spec["added_tokens"]}
+        special = {token["content"]: np.array([token["id"]], dtype="<u4").tobytes() for token in spec["added_tokens"]}
+        self.special = special
+        self.special_string = regex.compile(f"({'|'.join(map(regex.escape, special)) or '(?!)'})")
         ranks = {}
         for token, rank in spec["model"]["vocab"].items():
             if token not in special:
@@ -79,6 +81,11 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
+        split = [self.special_string.split(text) for text in texts]  # text and special strings in turn
+        ordinary = iter(self._encode_ordinary([part for parts in split for part in parts[::2]]))
+        return [b"".join(self.special[p] if i % 2 else next(ordinary) for i, p in enumerate(parts)) for parts in split]
+
+    def _encode_ordinary(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
         split, found, gaps, new = [], [], [], set()
