@@ -71,13 +71,32 @@ def test_url_rules(spark):
     assert keys.where(url_filters.is_listed(F.col("key"), cascade) != F.col("listed")).count() == 0
 
 
+def _signatures(text: str) -> set[str]:
+    """Each common word with the two next content words, and three content words in a row."""
+    words = text.lower().split()
+    common = [w.rstrip(",.") in spot_signatures.COMMON_WORDS for w in words]
+    found = {" ".join([w for w, c in zip(words, common, strict=True) if not c][:2])} if words and not common[0] else set()
+    for i, word in enumerate(words):
+        if common[i]:
+            found.add(" ".join([word, *[w for w, c in zip(words[i:], common[i:], strict=True) if not c][:2]]))
+        if i + 2 < len(words) and not any(common[i : i + 3]):
+            found.add(" ".join(words[i : i + 3]))
+    return found
+
+
 def test_spot_signatures(spark):
-    texts = ["the old harbour was quiet and the lantern burned", "the old harbour was quiet", "", None]
-    a, b, none, null = (
-        r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
-        .select(spot_signatures.spot_signatures(F.col("t"))).collect()
-    )
-    assert set(b) <= set(a) and len(a) == 4 and none == null == []
+    texts = [r[1] or "" for r in documents() if len(r[1] or "") < 5000]
+    texts += ["of the old and the new harbour of", "the", "one two", "the the", "a, b of,the c", "lantern in of the"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(spot_signatures.spot_signatures(F.col("t")))
+    got = [set(r[0]) for r in rows.collect()]
+    want = [_signatures(t) for t in texts]
+    for i in range(len(texts)):
+        assert len(got[i]) == len(want[i]), texts[i]
+        assert len(got[i] & got[i - 1]) == len(want[i] & want[i - 1])
+
+
+def test_likeness(spark):
+    a, b = [1, 2, 3, 4], [2, 4]
     pair = spark.createDataFrame([(a, b), (a, a), ([], []), (a, [])], "a array<long>, b array<long>")
     shares = [r[0] for r in pair.select(spot_signatures.likeness(F.col("a"), F.col("b"))).collect()]
     assert shares == [len(b) / len(a), 1.0, 1.0, 0.0]

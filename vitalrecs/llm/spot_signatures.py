@@ -1,32 +1,34 @@
 """Document fingerprints from spots: common words and the content words after them.
 
 Common words such as "the" or "de" stand all over natural text and hardly at
-all in menus or banners. Each one opens a spot; its signature is the common
-word with the chain of up to ``CHAIN_WORDS`` content words that follow it. A
-document's fingerprint is the set of its signatures.
+all in menus or banners. Each one is an anchor; its signature is the anchor
+with the chain of ``CHAIN_WORDS`` content words that follow it, common words
+between them skipped. Content words further from an anchor than a chain
+reaches would leave no trace, as in other languages or in code. So every run of
+content words also gives the chains of one word more inside it. A document's
+fingerprint is the set of its signatures.
 
 Two fingerprints are alike by the Jaccard similarity of their sets. Sets are
 sorted into partitions by length, wide enough that sets more than one
 partition apart cannot reach ``LEAST_LIKENESS``; such pairs are not compared
 and have likeness 0.
 
-The text before the first common word is a spot of its own, so any text with
-a word has a signature. Where common words are missing, as in other languages
-or in code, the chains that begin at every word are signatures: in a text that
-is a single spot, and in spots over ``LONG_SPOT`` characters. Without words (null or empty text) the set is empty,
-and two empty sets are fully alike. Only DataFrame expressions are used.
+The text before the first common word has a chain without an anchor, so any
+text with a word has a signature. Without words (null or empty text) the
+set is empty, and two empty sets are fully alike. Only DataFrame expressions
+are used.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHAIN_WORDS = 2
-LONG_SPOT = 200
 LEAST_LIKENESS = 0.1
 # Frequent function words of English, French, German and Spanish, and the bar between table cells.
 COMMON_WORDS = (
@@ -37,30 +39,47 @@ COMMON_WORDS = (
 ).split()
 
 
-def _opening(spot: Column) -> Column:
-    """The chain at the beginning of a spot."""
-    return F.substring_index(F.trim(spot), " ", 1 + CHAIN_WORDS)
+# A common word with the punctuation behind it.
+ANCHOR = f"(?:{'|'.join(map(re.escape, COMMON_WORDS))})[^ \\p{{L}}\\p{{N}}]{{0,3}}"
+# Where common words begin after a content word, and the common words that a spot begins with.
+SPOT_BORDER = f" (?={ANCHOR}(?: |$))(?<!(?<![^ ]){ANCHOR} )"
+ANCHORS = f"^(?:{ANCHOR}(?: |$))+"
 
 
-def _all_chains(spot: Column) -> Column:
-    """The full chains that begin at any word of a spot."""
-    return F.transform(F.array(F.split(F.trim(spot), " +")), lambda words: F.slice(
-        F.transform(words, lambda _, i: F.concat_ws(" ", *[F.get(words, i + n) for n in range(1 + CHAIN_WORDS)])),
-        F.lit(1), F.greatest(F.size(words) - CHAIN_WORDS, F.lit(1)),
-    ))[0]
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once: a transform names the element of a one-element array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _inner_chains(content: Column) -> Column:
+    """The chains of one word more than an anchor's, from any word of a spot's content."""
+    return _named(F.split(content, " "), lambda words: F.transform(
+        F.slice(words, F.lit(1), F.greatest(F.size(words) - CHAIN_WORDS, F.lit(0))),
+        lambda word, i: F.concat_ws(" ", word, *[F.get(words, i + n) for n in range(1, 1 + CHAIN_WORDS)]),
+    ))
 
 
 def spot_signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text, as 32-bit numbers."""
-    words = F.lower(F.coalesce(text, F.lit("")))
-    for blank in "\n\t\r":
-        words = F.replace(words, F.lit(blank), F.lit(" "))
-    spots = F.split(words, f" (?=(?:{'|'.join(map(re.escape, COMMON_WORDS))})(?![\\p{{L}}\\p{{N}}]))")
-    # A transform of a one-element array names its element, which is then computed once.
-    chains = F.transform(F.array(spots), lambda every: F.flatten(F.transform(every, lambda spot: F.when(
-        (F.size(every) == 1) | (F.length(spot) > LONG_SPOT), F.concat(F.array(_opening(spot)), _all_chains(spot))
-    ).otherwise(F.array(_opening(spot))))))[0]
-    told = F.filter(chains, lambda chain: F.length(chain) > 0)
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[ \n\t\r]+", " "))
+    # A spot is a run of common words with the content words after it. All but the last have
+    # content, so a chain is complete within as many spots as it has words.
+    contents = F.transform(F.split(words, SPOT_BORDER), lambda spot: F.struct(
+        spot.alias("spot"), F.regexp_replace(spot, ANCHORS, "").alias("content")
+    ))
+
+    def chains(spots: Column) -> Column:
+        def of_spot(spot: Column, i: Column) -> Column:
+            following = [F.get(spots, i + n)["content"] for n in range(CHAIN_WORDS)]
+            anchors = F.substring(spot["spot"], F.lit(1), F.length(spot["spot"]) - F.length(spot["content"]))
+            return _named(F.substring_index(F.concat_ws(" ", *following), " ", CHAIN_WORDS), lambda chain: F.concat(
+                F.transform(F.split(F.trim(anchors), " "), lambda anchor: F.trim(F.concat_ws(" ", anchor, chain))),
+                _inner_chains(spot["content"]),
+            ))
+
+        return F.flatten(F.transform(spots, of_spot))
+
+    told = F.filter(_named(contents, chains), lambda chain: F.length(chain) > 0)
     return F.array_sort(F.array_distinct(F.transform(told, lambda c: F.shiftrightunsigned(F.xxhash64(c), 32))))
 
 
