@@ -43,7 +43,8 @@ COMMON_WORDS = (
 ANCHOR = f"(?:{'|'.join(map(re.escape, COMMON_WORDS))})[^ \\p{{L}}\\p{{N}}]{{0,3}}"
 # Where common words begin after a content word, and the common words that a spot begins with.
 SPOT_BORDER = f" (?={ANCHOR}(?: |$))(?<!(?<![^ ]){ANCHOR} )"
-ANCHORS = f"^(?:{ANCHOR}(?: |$))+"
+# That run may be as long as the text. Possessive, it is matched in a loop and not by recursion.
+ANCHORS = f"^(?:{ANCHOR}(?: |$))++"
 
 
 def _named(value: Column, use: Callable[[Column], Column]) -> Column:
