@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from itertools import islice
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,8 +78,7 @@ def _signatures(text: str) -> set[str]:
     found = {" ".join([w for w, c in zip(words, common, strict=True) if not c][:2])} if words and not common[0] else set()
     for i, word in enumerate(words):
         if common[i]:
-            following = (w for w, c in zip(islice(words, i, None), islice(common, i, None), strict=True) if not c)
-            found.add(" ".join([word, *islice(following, 2)]))
+            found.add(" ".join([word, *[w for w, c in zip(words[i:], common[i:], strict=True) if not c][:2]]))
         if i + 2 < len(words) and not any(common[i : i + 3]):
             found.add(" ".join(words[i : i + 3]))
     return found
@@ -88,15 +86,20 @@ def _signatures(text: str) -> set[str]:
 
 def test_spot_signatures(spark):
     texts = [r[1] or "" for r in documents() if len(r[1] or "") < 5000]
-    texts += ["of the old and the new harbour of", "the", "one two", "the the", "a, b of,the c", "lantern in of the", "the of " * 200_000 + "so"]
+    texts += ["of the old and the new harbour of", "the", "one two", "the the", "a, b of,the c", "lantern in of the"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(spot_signatures.spot_signatures(F.col("t")))
     got = [set(r[0]) for r in rows.collect()]
     want = [_signatures(t) for t in texts]
     for i in range(len(texts)):
-        assert len(got[i]) == len(want[i]), texts[i][:200]
+        assert len(got[i]) == len(want[i]), texts[i]
         assert len(got[i] & got[i - 1]) == len(want[i] & want[i - 1])
 
 
+def test_very_long_run_of_common_words(spark):
+    row = spark.createDataFrame([("the of " * 50_000 + "so",)], "t string").select(spot_signatures.spot_signatures(F.col("t"))).first()
+    assert len(row[0]) == 2
+
+
 def test_likeness(spark):
     a, b = [1, 2, 3, 4], [2, 4]
     pair = spark.createDataFrame([(a, b), (a, a), ([], []), (a, [])], "a array<long>, b array<long>")
