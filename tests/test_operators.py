@@ -13,7 +13,7 @@ from tests.fixtures import GOLDEN_FIVE, GOLDEN_FOUR, GOLDEN_LINES, write_data_di
 from vitalrecs.functions.format import six_decimals
 from vitalrecs.functions.text import contains_text, strict_int
 from vitalrecs.operators import cohorts as coh
-from vitalrecs.operators.clustering import kmeans_clusters
+from vitalrecs.operators.clustering import encoded, kmeans_clusters
 from vitalrecs.operators.counts import conditional_ratio, count_by_key, join_counts
 from vitalrecs.operators.ordering import count_desc_then_key, with_positions
 from vitalrecs.operators.sketches import heavy_hitters
@@ -254,6 +254,18 @@ def test_kmeans_recovers_separated_groups(spark):
     assert len(by_cluster) == 3 and all(len(s) == 1 for s in by_cluster.values())
 
 
+def test_kmeans_reads_codes_as_names(spark):
+    # Made-up codes: every two kinds differ in all three codes, 77 and 78 as much as 1 and 78.
+    kinds = [("1", "A", None), ("78", "B", "x"), ("77", "C", "y")]
+    rows = [(i, i % 3, 5, *kinds[i % 3]) for i in range(300)]
+    df = spark.createDataFrame(rows, "record_id long, truth int, age int, race string, sex string, manner string")
+    out = kmeans_clusters(df, k=3, keep=("record_id", "truth"), columns=("age",), codes=("race", "sex", "manner")).collect()
+    assert len(out) == 300 and len({(r["truth"], r["cluster"]) for r in out}) == 3 == len({r["cluster"] for r in out})
+    vectors = encoded(df, ("truth",), ("age",), ("race", "sex", "manner")).distinct().collect()
+    gaps = {a["features"].squared_distance(b["features"]) for a in vectors for b in vectors if a["truth"] < b["truth"]}
+    assert len(vectors) == 3 and gaps == {6.0}
+
+
 # ------------------------------------------------------------------ plans
 
 def _plan(df) -> str:

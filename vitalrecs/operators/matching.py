@@ -87,7 +87,7 @@ def nearest_controls(people: DataFrame, within: tuple[str, ...], value: str, per
     has one row with nulls.
     """
     numbered = checkpointed(with_positions(
-        people.select("record_id", "is_case", *within, value), [F.col("record_id").asc()], (*within, value, "is_case"), "_n",
+        people.select("record_id", "is_case", *within, value), [F.col("record_id").asc()], (*within, value, "is_case"), "_n", "long",
     ))
     ages = numbered.groupBy(*within, value).agg(F.count_if("is_case").alias("cases"), F.count_if(~F.col("is_case")).alias("controls"))
     kinds = ", ".join(f"`{c}` {people.schema[c].dataType.simpleString()}" for c in (*within, value))

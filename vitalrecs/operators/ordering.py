@@ -19,12 +19,13 @@ from vitalrecs.storage import checkpointed
 
 
 def with_positions(
-    df: DataFrame, order: list[Column], within: tuple[str, ...] = (), name: str = "pos"
+    df: DataFrame, order: list[Column], within: tuple[str, ...] = (), name: str = "pos", kind: str = "int"
 ) -> DataFrame:
-    """Add an int column ``name`` numbering rows by ``order`` inside each ``within`` group.
+    """Add a column ``name`` numbering rows by ``order`` inside each ``within`` group.
 
     ``order`` must be a total order on the rows of a group (end it with the
-    group's key) for positions to be deterministic.
+    group's key) for positions to be deterministic. ``kind`` is ``long`` where
+    a group may have more than two thousand million rows.
     """
     group_order = [F.col(c).asc_nulls_last() for c in within]
     ordered = checkpointed(df.orderBy(*group_order, *order))
@@ -43,7 +44,7 @@ def with_positions(
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_s{i}")) for i, k in enumerate(keys)]
     joined = tagged.join(stats, cond, "inner")
-    position = (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("int")
+    position = (F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast(kind)
     return joined.select(*[F.col(c) for c in df.columns], position.alias(name))
 
 

@@ -332,11 +332,20 @@ def approx_cause_ranking(
 
 
 def kmeans_record_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
-    """Each distinct record with a k-means cluster of its coded attributes, and the cluster's size."""
+    """Each distinct record with a k-means cluster of its coded attributes, and the cluster's size.
+
+    Age counts as a quantity, all other attributes as names, whose case and
+    padding don't matter. An age bin of 27 means that no age was stated.
+    """
     from vitalrecs.operators.clustering import kmeans_clusters
 
-    records = deduplicated(_records(spark, data_dir))
-    clusters = kmeans_clusters(records, k=k, seed=seed)
+    texts = ["sex", "marital_status", "manner"]
+    codes = [*texts, "edu_flag", "race", "hispanic_code", "cause_bin_39", "month_of_death", "day_of_week"]
+    records = deduplicated(_records(spark, data_dir).select(
+        "record_id", F.when(F.col("age_bin_27") != 27, F.col("age_bin_27")).alias("age_bin_27"),
+        *[F.upper(F.trim(F.col(c))).alias(c) if c in texts else F.col(c) for c in codes],
+    ))
+    clusters = kmeans_clusters(records, k=k, seed=seed, columns=("age_bin_27",), codes=tuple(codes))
     # At most k rows, so no task has to gather a cluster.
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clusters.join(F.broadcast(sizes), "cluster").select("record_id", "cluster", "cluster_size")

@@ -8,8 +8,9 @@ left off.
 Running counts are streaming aggregates in complete mode: Spark's state store
 holds one row for each key, and every micro-batch appends the small table of
 current counts to the output folder. A batch that is run again after a stop
-starts from the same state, so it writes the same counts once more and readers
-take one copy of the newest batch. There is no lateness cut-off: a row that
+starts from the same state and writes the same counts once more. Readers take
+the newest batch's last attempt: the job goes on only after a complete one, so
+whatever an earlier stop left half written is never read. There is no lateness cut-off: a row that
 arrives years after its data year still counts. Cohort reports keep counts by
 membership profile and join the cohorts to the final counts only.
 
@@ -19,7 +20,7 @@ exactly-once Parquet file sink.
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def running_counts(
     spark, results, handled = counts.sparkSession, f"{output_dir}/counts", []
 
     def write(current: DataFrame, batch_id: int) -> None:
-        tagged = current.withColumns({"_batch": F.lit(int(batch_id)), "_attempt": F.lit(uuid.uuid4().hex)})
+        tagged = current.withColumns({"_batch": F.lit(int(batch_id)), "_attempt": F.lit(time.time_ns())})
         tagged.write.mode("append").parquet(results)
         handled.append(batch_id)
         if len(handled) == stop_after_batches:
@@ -110,7 +111,7 @@ def running_counts(
     )
     query.awaitTermination()
     schema = T.StructType([*counts.schema.fields, T.StructField("_batch", T.IntegerType()),
-                           T.StructField("_attempt", T.StringType())])
+                           T.StructField("_attempt", T.LongType())])
     written = spark.read.schema(schema).parquet(results)
     newest = written.select(F.max(F.struct("_batch", "_attempt")).alias("newest")).first()["newest"]
     if newest is None:  # no row has met the report's condition yet
