@@ -8,6 +8,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.rows import SCHEMA, documents
 from vitalrecs.llm import chat, quality_rules, spot_signatures, token_counts, url_filters
@@ -71,13 +72,39 @@ def test_url_rules(spark):
     assert keys.where(url_filters.is_listed(F.col("key"), cascade) != F.col("listed")).count() == 0
 
 
+def _signatures(text: str | None) -> set[int]:
+    """The signatures by reading one word after the other."""
+    spots = [("", [])]
+    for word in (text or "").lower().split():
+        if word in spot_signatures.COMMON_WORDS or word[:-1] in spot_signatures.COMMON_WORDS and word[-1] in ".,;:":
+            anchor, content = spots[-1]
+            if content or not anchor or anchor.count(" ") == spot_signatures.ANCHOR_WORDS:
+                spots.append((f" {word}", []))
+            else:
+                spots[-1] = (f"{anchor} {word}", [])
+        else:
+            spots[-1][1].append(word)
+    found = {" " + " ".join(words[i : i + 3]) for _, words in spots for i in range(len(words) - 2)}
+    for i, (anchor, words) in enumerate(spots):
+        chain, at = words[:2], i + 1
+        # Each missing word may stand behind one further anchor.
+        while len(chain) < 2 and at < len(spots) and spots[at][1]:
+            chain, at = (chain + spots[at][1])[:2], at + 1
+        found.add(anchor + "\t" + "".join(f" {w}" for w in chain))
+    return {xxh64_intdigest(chain, 42) >> 32 for chain in found} if (text or "").split() else set()
+
+
 def test_spot_signatures(spark):
-    texts = ["the old harbour was quiet and the lantern burned", "the old harbour was quiet", "", None]
-    a, b, none, null = (
-        r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
-        .select(spot_signatures.spot_signatures(F.col("t"))).collect()
-    )
-    assert set(b) <= set(a) and len(a) == 4 and none == null == []
+    texts = [r[1] for r in documents() if len(r[1] or "") < 20_000]
+    texts += ["of the old and the new harbour of", "the", "one two", "the the", "a, b of,the c", "lantern in of the",
+              "the " * 30_000, "x " + "the " * 17 + "y z", "lantern " * 30_000, "раз the два, три"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(spot_signatures.spot_signatures(F.col("t")))
+    for text, (got,) in zip(texts, rows.collect(), strict=True):
+        assert got == sorted(_signatures(text)), (text or "")[:200]
+
+
+def test_likeness(spark):
+    a, b = [1, 2, 3, 4], [2, 4]
     pair = spark.createDataFrame([(a, b), (a, a), ([], []), (a, [])], "a array<long>, b array<long>")
     shares = [r[0] for r in pair.select(spot_signatures.likeness(F.col("a"), F.col("b"))).collect()]
     assert shares == [len(b) / len(a), 1.0, 1.0, 0.0]

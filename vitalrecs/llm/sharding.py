@@ -108,9 +108,9 @@ def shard_texts(docs: DataFrame, shards: int, id_column: str = "doc_id", text: s
     placed = with_positions(
         sized.withColumn("shard", shard),
         [F.col("_cell"), F.col("_group"), F.col("doc_id").asc_nulls_last()],
-        within=("shard",), name="slot",
+        within=("shard",), name="slot", kind="long",
     )
-    return placed.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).cast("long").alias("slot"))
+    return placed.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

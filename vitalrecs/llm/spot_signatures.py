@@ -1,8 +1,12 @@
 """Document fingerprints from spots: common words and the content words after them.
 
 Common words such as "the" or "de" stand all over natural text and hardly at
-all in menus or banners. Each one opens a spot; its signature is the common
-word with the chain of up to ``CHAIN_WORDS`` content words that follow it. A
+all in menus or banners. A run of up to ``ANCHOR_WORDS`` of them is an anchor;
+its signature is the anchor with the chain of the ``CHAIN_WORDS`` content words
+that follow it, a further anchor between them skipped. The beginning of a text
+is an anchor too, so any text with a word has a signature. Content words further
+from an anchor than a chain reaches would leave no trace, as in other languages
+or in code. So every three content words in a row are a signature as well. A
 document's fingerprint is the set of its signatures.
 
 Two fingerprints are alike by the Jaccard similarity of their sets. Sets are
@@ -10,11 +14,8 @@ sorted into partitions by length, wide enough that sets more than one
 partition apart cannot reach ``LEAST_LIKENESS``; such pairs are not compared
 and have likeness 0.
 
-The text before the first common word is a spot of its own, so any text with
-a word has a signature. Where common words are missing, as in other languages
-or in code, the chains that begin at every word are signatures: in a text that
-is a single spot, and in spots over ``LONG_SPOT`` characters. Without words (null or empty text) the set is empty,
-and two empty sets are fully alike. Only DataFrame expressions are used.
+Without words (null or empty text) the set is empty, and two empty sets are
+fully alike. Only DataFrame expressions are used.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHAIN_WORDS = 2
-LONG_SPOT = 200
+ANCHOR_WORDS = 8
 LEAST_LIKENESS = 0.1
 # Frequent function words of English, French, German and Spanish, and the bar between table cells.
 COMMON_WORDS = (
@@ -36,31 +37,25 @@ COMMON_WORDS = (
     "el y los se del las por con no una para su al lo como |"
 ).split()
 
-
-def _opening(spot: Column) -> Column:
-    """The chain at the beginning of a spot."""
-    return F.substring_index(F.trim(spot), " ", 1 + CHAIN_WORDS)
-
-
-def _all_chains(spot: Column) -> Column:
-    """The full chains that begin at any word of a spot."""
-    return F.transform(F.array(F.split(F.trim(spot), " +")), lambda words: F.slice(
-        F.transform(words, lambda _, i: F.concat_ws(" ", *[F.get(words, i + n) for n in range(1 + CHAIN_WORDS)])),
-        F.lit(1), F.greatest(F.size(words) - CHAIN_WORDS, F.lit(1)),
-    ))[0]
+# Words stand behind one space each; anchors are marked as "\n words\t".
+COMMON = f" (?:{'|'.join(map(re.escape, COMMON_WORDS))})[.,;:]?(?![^ ])"
+ANCHOR = f"((?:{COMMON}){{1,{ANCHOR_WORDS}}})"
+SKIPPED = "\n[^\t]*\t"
+CHAIN = f"\n(?=([^\t]*\t(?:(?:{SKIPPED})? [^ \n]+){{0,{CHAIN_WORDS}}}))"
+CONTENT = f"(?= )(?=((?: [^ \\n]+){{{1 + CHAIN_WORDS}}}))"
 
 
 def spot_signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text, as 32-bit numbers."""
-    words = F.lower(F.coalesce(text, F.lit("")))
-    for blank in "\n\t\r":
-        words = F.replace(words, F.lit(blank), F.lit(" "))
-    spots = F.split(words, f" (?=(?:{'|'.join(map(re.escape, COMMON_WORDS))})(?![\\p{{L}}\\p{{N}}]))")
+    words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[ \n\t\r]+", " "))
+    marked = F.concat(F.lit("\n\t"), F.regexp_replace(F.concat(F.lit(" "), words), ANCHOR, "\n$1\t"))
     # A transform of a one-element array names its element, which is then computed once.
-    chains = F.transform(F.array(spots), lambda every: F.flatten(F.transform(every, lambda spot: F.when(
-        (F.size(every) == 1) | (F.length(spot) > LONG_SPOT), F.concat(F.array(_opening(spot)), _all_chains(spot))
-    ).otherwise(F.array(_opening(spot))))))[0]
-    told = F.filter(chains, lambda chain: F.length(chain) > 0)
+    chains = F.transform(F.array(marked), lambda spots: F.concat(
+        F.transform(F.regexp_extract_all(spots, F.lit(CHAIN), F.lit(1)),
+                    lambda chain: F.when(F.contains(chain, F.lit("\n")), F.regexp_replace(chain, SKIPPED, "")).otherwise(chain)),
+        F.regexp_extract_all(F.regexp_replace(spots, SKIPPED, "\n"), F.lit(CONTENT), F.lit(1)),
+    ))[0]
+    told = F.when(F.length(words) > 0, chains).otherwise(F.array().cast("array<string>"))
     return F.array_sort(F.array_distinct(F.transform(told, lambda c: F.shiftrightunsigned(F.xxhash64(c), 32))))
 
 
