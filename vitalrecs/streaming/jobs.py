@@ -10,7 +10,8 @@ holds one row for each key, and every micro-batch appends the small table of
 current counts to the output folder. A batch that is run again after a stop
 starts from the same state and writes the same counts once more. Readers take
 the newest batch's last attempt: the job goes on only after a complete one, so
-whatever an earlier stop left half written is never read. There is no lateness cut-off: a row that
+whatever an earlier stop left half written is not read. Attempts are ordered by
+the clock, which must not go back between a stop and the restart. There is no lateness cut-off: a row that
 arrives years after its data year still counts. Cohort reports keep counts by
 membership profile and join the cohorts to the final counts only.
 
