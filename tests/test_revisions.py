@@ -178,6 +178,8 @@ def test_alerts_equal_a_replay_and_survive_a_stop(spark, data_root):
             if passed:
                 expected[year, month, cause] = (len(times), mean, passed[0])
     assert found == expected and expected
+    # The record table's many small files are counted together, not a few at a time.
+    assert spark.read.parquet(f"{out}/run/alerts/counts").select("_batch").distinct().count() == 1
 
 
 def test_field_positions_of_the_long_layouts():

@@ -36,6 +36,8 @@ from vitalrecs.schema import DEATH_RECORD_COLUMNS
 
 
 USUAL_YEARS = 5
+# The record table has a small file for each task, batch and data year, so it is read by size.
+TABLE_BATCH_BYTES = 1 << 30
 
 
 class StopAfterBatch(RuntimeError):
@@ -43,16 +45,17 @@ class StopAfterBatch(RuntimeError):
 
 
 def record_stream(
-    spark: SparkSession, source_dir: str, schema: T.StructType | None = None, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, schema: T.StructType | None = None, files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Records arriving as Parquet files in ``source_dir``, oldest files first."""
+    """Records arriving as Parquet files in ``source_dir``, oldest files first.
+
+    ``bytes_per_batch`` bounds a micro-batch by the size of its files instead of their number.
+    """
     if schema is None:
         schema = spark.read.parquet(source_dir).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_dir)
 
 
 def record_table(output_dir: str) -> str:
@@ -206,7 +209,9 @@ def stream_cause_alerts(
         in_time = F.year(utc_day(deaths, "loaded_at")) <= F.col("data_year") + 1
         return coded.where(in_time).select("data_year", "month_of_death", F.col("cause_bin_39").alias("cause_bin"), "loaded_at")
 
-    arriving = record_stream(spark, record_table(f"{output_dir}/records"), records.schema, files_per_batch)
+    arriving = record_stream(
+        spark, record_table(f"{output_dir}/records"), records.schema, bytes_per_batch=TABLE_BATCH_BYTES
+    )
     counts = running_counts(
         timely(arriving).groupBy(*cell).agg(F.count(F.lit(1)).alias("n")), f"{output_dir}/alerts", stop_after_batches
     )
