@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
@@ -51,6 +52,14 @@ def test_incremental_ingest_resumes(spark, odd_dir):
         assert r["n_lines"] == r["n_loaded"] + r["n_blank"] + r["n_short"] + r["n_bad_int"]
 
 
+def test_a_commit_is_one_file_worked_out_in_many_tasks(spark, tmp_path):
+    task = F.udf(lambda _: str(TaskContext.get().taskAttemptId()))
+    names = spark.range(0, 40, 1, 8).select(task("id").alias("file_name"))
+    ing.log_commit(names, 0, "first", str(tmp_path / "log"))
+    assert len(list((tmp_path / "log").glob("*.parquet"))) == 1
+    assert spark.read.parquet(str(tmp_path / "log")).select("file_name").distinct().count() == 8
+
+
 def _stage(spark, data_dir):
     """Cut death_records into files by load year, oldest first (input built for the test)."""
     src = tempfile.mkdtemp(prefix="arrivals-") + "/src"

@@ -142,6 +142,16 @@ def committed_files(spark: SparkSession, output_dir: str) -> DataFrame:
     return _read_log(spark, f"{output_dir}/_commits")
 
 
+def log_commit(names: DataFrame, batch: int, attempt: str, log_dir: str) -> None:
+    """Append a commit's file names to the log, in one file, so that it shows whole or not at all.
+
+    The names meet in one task only after they are worked out: a single task for
+    all of it would hold the sort and join buffers of every partition at once.
+    """
+    entry = names.select("file_name", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"))
+    entry.repartition(1).write.mode("append").parquet(log_dir)
+
+
 def incremental_ingest(
     lines: DataFrame,
     layout: Layout | str,
@@ -180,9 +190,7 @@ def incremental_ingest(
         small, _ = broadcast_if_small(names)
         part = lines.where(F.col("file_name").between(first_name, last_name)).join(small, "file_name", "left_semi")
         write_partitioned(staged_lines(part, layout), f"{output_dir}/data/batch={batch}/attempt={attempt}")
-        # One file, so that a commit shows whole or not at all.
-        entry = names.select("file_name", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"))
-        entry.coalesce(1).write.mode("append").parquet(log_dir)
+        log_commit(names, batch, attempt, log_dir)
     return read_incremental(spark, output_dir, _staged_schema(lines, layout))
 
 
