@@ -197,7 +197,8 @@ def test_header_repeats(spark):
     with pytest.raises(Exception, match="repeats a name"):
         hdr.scan_sidecar_header(lines, headers, names=["Id", "Sex"]).select("Sex").collect()
     with pytest.raises(Exception, match="no header"):
-        hdr.scan_sidecar_header(lines, headers.where("file_name = 'b.csv'"), names=["Id"]).select("Id").collect()
+        unnamed = lines.where("file_name = 'a.csv'")  # the other file's lines fail too, for the repeated name
+        hdr.scan_sidecar_header(unnamed, headers.where("file_name = 'b.csv'"), names=["Id"]).select("Id").collect()
 
 
 def test_ints_end_where_the_field_ends(spark):
