@@ -6,6 +6,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from vitalrecs.operators import dependencies as dep
 
 
@@ -48,3 +51,15 @@ def test_finds_exactly_the_smallest_sets(spark, monkeypatch):
         assert found == _brute_force(rows, codes)
         assert any(determined == "sum" for _, determined, *_ in found)
     assert dep.dependencies(frame.limit(0), codes).count() == 0
+
+
+def test_hopeless_sets_are_counted_in_few_blocks(monkeypatch):
+    """Codes that have nothing to do with each other are ruled out by the first blocks, however many follow."""
+    rng = np.random.default_rng(5)
+    batches = [pa.RecordBatch.from_pydict({c: rng.integers(0, 9, 500) for c in "abc"}) for _ in range(80)]
+    rules, counted = [((0,), 1), ((0, 1), 2)], []
+    count = dep.block_exceptions
+    monkeypatch.setattr(dep, "block_exceptions", lambda *a: counted.append(len(a[0])) or count(*a))
+    found = dep.exceptions_in_blocks(iter(batches), rules, 1, 1000)
+    assert (100 * found > 80 * 500).all()
+    assert sum(counted) <= 0.1 * len(rules) * 80 * 500

@@ -2,90 +2,123 @@
 
 Counting every set of codes over all rows would take thousands of shuffles.
 Most sets are ruled out before: the exceptions found inside separate blocks of
-rows add up to no more than the exceptions among all rows. A share of the rows
-rules out the hopeless sets, all rows in blocks most others, and only what is
-left is counted exactly by Spark.
+rows add up to no more than the exceptions among all rows. A set with many
+exceptions in one block has enough of them for the blocks that follow, so it is
+not counted there. Only what the blocks leave is counted exactly by Spark.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalrecs.storage import checkpointed
+from vitalrecs.storage import fresh_output_dir
 
-BLOCK_ROWS = 20_000
-FIRST_SHARE = 16
+# Numbers for the values of four columns of a block, 15 bits each, fit into 64 bits.
+BLOCK_ROWS = 1 << 15
 
 # The positions of the determining codes, and that of the determined code.
 Rule = tuple[tuple[int, ...], int]
 
 
-def block_exceptions(known: np.ndarray, other: np.ndarray) -> int:
-    """Rows whose ``other`` is not the most frequent one among rows of equal ``known``; negative numbers are nulls."""
-    stated = (known >= 0) & (other >= 0)
-    if not stated.any():
-        return 0
-    width = int(other.max()) + 1
-    pairs, counts = np.unique(known[stated] * width + other[stated], return_counts=True)
-    groups = pairs // width
-    starts = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1])))
-    return int(counts.sum() - np.maximum.reduceat(counts, starts).sum())
-
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
 
-def _joint(columns: list[np.ndarray]) -> np.ndarray:
-    """One number for each combination of values. Four columns of a block stay within 64 bits."""
-    joint = columns[0]
-    for column in columns[1:]:
-        joint = np.where((joint >= 0) & (column >= 0), joint * (int(column.max()) + 1) + column, -1)
-    return joint
 
+def block_exceptions(known: np.ndarray, other: np.ndarray, bits: int) -> int:
+    """Rows whose ``other`` is not the most frequent one among rows of equal ``known``.
 
-def _least_exceptions(rows: DataFrame, codes: tuple[str, ...], rules: list[Rule]) -> dict[int, int]:
+    Negative numbers are nulls; those of ``other`` have up to ``bits`` bits.
+    """
+    pairs = (known << bits) | other
+    if pairs.max() < 1 << 31:
+        pairs = pairs.astype(np.int32)  # sorts in half the time
+    pairs.sort()
+    pairs = pairs[np.searchsorted(pairs, 0):]
+    if not len(pairs):
+        return 0
+    starts = _starts(pairs)
+    counts = np.diff(starts, append=len(pairs))
+    return len(pairs) - int(np.maximum.reduceat(counts, _starts(pairs[starts] >> bits)).sum())
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], largest: int) -> Iterator[pa.Table]:
+    """The rows in blocks of up to ``largest``; the first are smaller, as they rule out most sets."""
+    waiting, missing, size = [], max(largest // 16, 1), max(largest // 16, 1)
+    for batch in batches:
+        while batch.num_rows:
+            waiting.append(batch.slice(0, missing))
+            batch = batch.slice(missing)
+            missing -= waiting[-1].num_rows
+            if not missing:
+                yield pa.Table.from_batches(waiting)
+                waiting, missing, size = [], min(2 * size, largest), min(2 * size, largest)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _numbered(column: pa.ChunkedArray) -> np.ndarray:
+    """A number from 0 for each value of a block's column, -1 for null."""
+    return column.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)
+
+
+def exceptions_in_blocks(batches: Iterator[pa.RecordBatch], rules: list[Rule], percent: int, block_rows: int) -> np.ndarray:
+    """Exceptions of each rule in blocks of rows; a rule rests while it has more than ``percent`` of the rows so far."""
+    found, seen = np.zeros(len(rules), dtype=np.int64), 0
+    for block in _blocks(batches, block_rows):
+        seen += block.num_rows
+        columns = [_numbered(column) for column in block.columns]
+        bits = [max(int(column.max()), 0).bit_length() for column in columns]
+        last, known = None, None
+        for i in np.flatnonzero(100 * found <= percent * seen).tolist():
+            determinants, determined = rules[i]
+            if determinants != last:
+                last, known = determinants, columns[determinants[0]]
+                for d in determinants[1:]:
+                    known = (known << bits[d]) | columns[d]
+            found[i] += block_exceptions(known, columns[determined], bits[determined])
+    return found
+
+
+def _least_exceptions(rows: DataFrame, rules: list[Rule], percent: int) -> dict[int, int]:
     """Per rule (its index), a number of exceptions that the whole table reaches or exceeds."""
+    block_rows = BLOCK_ROWS
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(len(rules), dtype=np.int64)
-
-        def add(block: pd.DataFrame) -> None:
-            columns = [pd.factorize(block[c])[0].astype(np.int64) for c in codes]
-            last, known = None, None
-            for i, (determinants, determined) in enumerate(rules):
-                if determinants != last:
-                    last, known = determinants, _joint([columns[d] for d in determinants])
-                found[i] += block_exceptions(known, columns[determined])
-
-        waiting: list[pd.DataFrame] = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= BLOCK_ROWS:
-                add(pd.concat(waiting))
-                waiting = []
-        if waiting:
-            add(pd.concat(waiting))
-        yield pd.DataFrame({"rule": np.arange(len(rules)), "exceptions": found})
-
-    found = rows.select(*codes).mapInPandas(count, "rule int, exceptions long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = exceptions_in_blocks(batches, rules, percent, block_rows)
+        yield pa.RecordBatch.from_pydict({"rule": pa.array(range(len(rules)), pa.int32()), "exceptions": found})
+
+    found = rows.mapInArrow(count, "rule int, exceptions long")
     return {r["rule"]: r["n"] for r in found.groupBy("rule").agg(F.sum("exceptions").alias("n")).collect()}
 
 
-def _exact(rows: DataFrame, codes: tuple[str, ...], rules: list[Rule]) -> dict[int, tuple[int, int]]:
+def _exact(rows: DataFrame, rules: list[Rule]) -> dict[int, tuple[int, int]]:
     """Per rule (its index), the rows without a null in its codes, and the exceptions among them."""
-    listed = json.dumps([{"rule": i, "known": known, "other": other} for i, (known, other) in enumerate(rules)])
-    each = F.explode(F.from_json(F.lit(listed), "array<struct<rule: int, known: array<int>, other: int>>"))
-    values = F.array(*[F.col(c).cast("string") for c in codes])
-    stated = rows.select(values.alias("v"), each.alias("r")).select(
-        "r.rule", F.expr("transform(r.known, i -> v[i])").alias("known"), F.expr("v[r.other]").alias("other"),
-    ).where("other is not null and not exists(known, k -> k is null)")
-    groups = stated.groupBy("rule", "known", "other").count().groupBy("rule", "known").agg(
-        F.sum("count").alias("n"), F.max("count").alias("most"),
+    if not rules:
+        return {}
+    # Rules over the same columns share one count of their combinations.
+    used = sorted({c for known, other in rules for c in (*known, other)})
+    names = [rows.columns[c] for c in used]
+    sets = sorted({tuple(sorted((*known, other))) for known, other in rules})
+    left_out = {s: sum(1 << i for i, c in enumerate(reversed(used)) if c not in s) for s in sets}
+    combined = rows.groupingSets([[rows.columns[c] for c in s] for s in sets], *names).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_left_out"),
     )
+    listed = rows.sparkSession.createDataFrame(
+        [(i, left_out[tuple(sorted((*known, other)))], [used.index(k) for k in known], used.index(other))
+         for i, (known, other) in enumerate(rules)],
+        "rule int, _left_out long, _known array<int>, _other int",
+    )
+    values = combined.select(F.array(*[F.col(c).cast("string") for c in names]).alias("_values"), "_n", "_left_out")
+    stated = values.join(F.broadcast(listed), "_left_out").select(
+        "rule", F.expr("transform(_known, i -> _values[i])").alias("known"), F.expr("_values[_other]").alias("other"), "_n",
+    ).where("other is not null and not exists(known, k -> k is null)")
+    groups = stated.groupBy("rule", "known").agg(F.sum("_n").alias("n"), F.max("_n").alias("most"))
     totals = groups.groupBy("rule").agg(F.sum("n").alias("n"), F.sum(F.col("n") - F.col("most")).alias("exceptions"))
     return {r["rule"]: (r["n"], r["exceptions"]) for r in totals.collect()}
 
@@ -99,9 +132,13 @@ def dependencies(rows: DataFrame, codes: tuple[str, ...], largest: int = 3, perc
     in the order of ``codes``, joined by commas), ``determined``, ``n`` and
     ``n_exceptions``. Only figures per set of codes reach Spark's driver.
     """
-    rows = checkpointed(rows.select(*codes))
+    spark, path = rows.sparkSession, fresh_output_dir(rows.sparkSession, "codes")
+    rows = rows.select(*codes)
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     total = rows.count()
-    share = rows.where(F.pmod(F.xxhash64(*codes, F.monotonically_increasing_id()), F.lit(FIRST_SHARE)) == 0)
+    # Tasks of a few rows would find too few exceptions to rule anything out.
+    blocks = rows.coalesce(max(total // BLOCK_ROWS, 1))
     found: dict[Rule, tuple[int, int]] = {}
     for size in range(1, largest + 1):
         rules = [
@@ -109,13 +146,12 @@ def dependencies(rows: DataFrame, codes: tuple[str, ...], largest: int = 3, perc
             for known in combinations(range(len(codes)), size) for other in range(len(codes))
             if other not in known and not any((part, other) in found for k in range(1, size) for part in combinations(known, k))
         ]
-        for part in (share, rows):
-            least = _least_exceptions(part, codes, rules)
-            rules = [rule for i, rule in enumerate(rules) if 100 * least.get(i, 0) <= percent * total]
-        for i, (n, exceptions) in _exact(rows, codes, rules).items():
+        least = _least_exceptions(blocks, rules, percent)
+        rules = [rule for i, rule in enumerate(rules) if 100 * least.get(i, 0) <= percent * total]
+        for i, (n, exceptions) in _exact(rows, rules).items():
             if 100 * exceptions <= percent * n:
                 found[rules[i]] = (n, exceptions)
-    return rows.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         [(",".join(codes[k] for k in known), codes[other], *figures) for (known, other), figures in found.items()],
         "determinants string, determined string, n long, n_exceptions long",
     )
