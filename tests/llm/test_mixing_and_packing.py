@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, documents
 from vitalrecs.llm import mixing, packing, sharding
+from vitalrecs.storage import shared_dir
 
 
 def test_mix_meets_targets(spark, monkeypatch):
@@ -139,3 +142,13 @@ def test_a_large_group_leaves_the_other_shards_even():
         assert len(parts) == 24 and sum(parts) == sizes.sum() and max(parts) == sizes.max()
         others = sorted(parts)[: -len(large)]
         assert min(others) > 0.7 * max(others)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the folder of the tokenizer file")
+def test_token_ids_wait_on_disk_in_tight_files(spark):
+    before = set(glob.glob(f"{shared_dir(spark)}/outputs/token-pieces-*"))
+    packed = packing.packed_texts(spark.createDataFrame(documents(), SCHEMA), packing.default_tokenizer(), ["doc_id"])
+    assert {r[0] for r in packed.select("doc_id").collect()} == {d[0] for d in documents()}
+    (folder,) = set(glob.glob(f"{shared_dir(spark)}/outputs/token-pieces-*")) - before
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{folder}/*.parquet")]
+    assert {m.row_group(g).column(0).compression for m in files for g in range(m.num_row_groups)} == {"ZSTD"}

@@ -190,7 +190,8 @@ def packed_texts(docs: DataFrame, tokenizer_path: str, keep: list[str], capacity
     of ``offset``.
     """
     rows = docs.select(*keep, "text", F.monotonically_increasing_id().alias("text_id"))
-    pieces = stored(token_pieces(rows, tokenizer_path, [*keep, "text_id"], capacity=capacity), "token-pieces")
+    # Half the bytes of the ids are zeros, which Zstandard packs a quarter tighter than Snappy.
+    pieces = stored(token_pieces(rows, tokenizer_path, [*keep, "text_id"], capacity=capacity), "token-pieces", "zstd")
     # The ids take no part in the packing; they join it at the end.
     places = pack(pieces.select("text_id", "piece", "length"), capacity).drop("length")
     return pieces.join(places.hint("merge"), ["text_id", "piece"]).select(
