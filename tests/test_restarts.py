@@ -95,6 +95,27 @@ def test_stream_ingest_survives_restart(spark, odd_dir):
     assert table.count() == table.select("record_id").distinct().count()
 
 
+def test_stream_ingest_keeps_its_ids_on_disk(spark, tmp_path, monkeypatch):
+    src, heap, disk = str(tmp_path / "src"), spark.conf.get(jobs.STATE_STORE), jobs.ROCKSDB
+    assert heap != disk
+
+    def ingest(out, first_id):
+        rows = spark.range(first_id, first_id + 20).selectExpr("id div 2 as record_id", "2010 as data_year")
+        others = [c for c in jobs.DEATH_RECORD_COLUMNS if c not in rows.columns]
+        rows.select("*", *(F.lit(0).alias(c) for c in others)).write.mode("append").parquet(src)
+        table = jobs.stream_ingest_records(spark, src, str(tmp_path / out), files_per_batch=50)
+        assert spark.conf.get(jobs.STATE_STORE) == heap
+        offsets = spark.read.text(str(tmp_path / out / "_checkpoint" / "offsets"))
+        return table.count(), *(offsets.where(F.col("value").contains(store)).count() for store in (disk, heap))
+
+    assert ingest("new", 0) == (10, 1, 0)
+    # A folder that was begun with ids in memory can still be continued.
+    with monkeypatch.context() as earlier:
+        earlier.setattr(jobs, "ROCKSDB", heap)
+        assert ingest("old", 10) == (15, 0, 1)
+    assert ingest("old", 20) == (20, 0, 2)
+
+
 def test_stream_counts_survive_restart(spark, odd_dir):
     src, _ = _stage(spark, odd_dir)
     out = tempfile.mkdtemp(prefix="stream-months-") + "/out"

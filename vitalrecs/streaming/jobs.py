@@ -33,6 +33,7 @@ from vitalrecs.operators import cohorts as coh
 from vitalrecs.operators.counts import fraction, share_of_total
 from vitalrecs.operators.ordering import count_desc_then_key, with_positions
 from vitalrecs.schema import DEATH_RECORD_COLUMNS
+from vitalrecs.session import ROCKSDB, STATE_STORE
 
 
 USUAL_YEARS = 5
@@ -69,14 +70,15 @@ def stream_ingest_records(
     """Append arriving records to a deduplicated record table; return the table.
 
     ``dropDuplicates("record_id")`` keeps the ids seen so far in the state
-    store (use the RocksDB provider at scale, see
-    ``vitalrecs.session.recommended_settings``), so a copy is dropped however
-    late it arrives; rows sharing a record id are equal, so keeping the first
-    keeps the record unchanged. The table is partitioned by data year.
+    store, so a copy is dropped however late it arrives; rows sharing a record
+    id are equal, so keeping the first keeps the record unchanged. The ids grow
+    with the table, so this job keeps them on disk, in RocksDB, whatever the
+    session's state store is; a folder begun with another one goes on with that.
+    The table is partitioned by data year.
     """
     table = record_table(output_dir)
     stream = record_stream(spark, source_dir, files_per_batch=files_per_batch)
-    query = (
+    writer = (
         stream.dropDuplicates(["record_id"])
         .writeStream.format("parquet")
         .option("path", table)
@@ -84,8 +86,13 @@ def stream_ingest_records(
         .partitionBy("data_year")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()  # the query keeps the settings it starts with
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(table).select(*DEATH_RECORD_COLUMNS)
 
